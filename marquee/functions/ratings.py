@@ -37,3 +37,13 @@ def best_rating_per_title(ratings: DataFrame, drop_nan: bool = True) -> DataFram
         F.col("_best.r").alias("average_rating"),
         F.col("_best.v").alias("num_votes"),
     )
+
+
+# The chosen rating row per title, stated in SQL: most votes, then highest
+# rating, NaN dropped (NaN is tested through its text so that Parquet column
+# statistics cannot fold the test away).
+BEST_RATING_SQL = """
+SELECT tconst, average_rating, num_votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY num_votes DESC, average_rating DESC) AS rn
+  FROM title_ratings WHERE NOT lower(CAST(average_rating AS VARCHAR)) = 'nan') AS r WHERE rn = 1
+"""

@@ -98,7 +98,7 @@ ACCLAIMED_MOVIES_SQL = """
 SELECT primary_title AS title
 FROM title_basics JOIN title_ratings USING (tconst)
 WHERE title_type = 'movie' AND primary_title IS NOT NULL AND start_year BETWEEN 1990 AND 2018
-  AND average_rating >= 7.5 AND NOT isnan(average_rating) AND num_votes >= 500000
+  AND average_rating >= 7.5 AND NOT lower(CAST(average_rating AS VARCHAR)) = 'nan' AND num_votes >= 500000
 """
 
 
@@ -124,7 +124,7 @@ ACCLAIMED_MOVIES_SEMI_JOIN_SQL = """
 SELECT tconst, primary_title AS title FROM title_basics t
 WHERE title_type = 'movie' AND primary_title IS NOT NULL AND start_year BETWEEN 1990 AND 2018
   AND EXISTS (SELECT 1 FROM title_ratings r WHERE r.tconst = t.tconst AND r.average_rating >= 7.5
-              AND NOT isnan(r.average_rating) AND r.num_votes >= 500000)
+              AND NOT lower(CAST(r.average_rating AS VARCHAR)) = 'nan' AND r.num_votes >= 500000)
 """
 
 
@@ -174,7 +174,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY decade, genre ORDER BY average_r
                    primary_title AS title, average_rating
             FROM title_basics JOIN title_ratings USING (tconst)
             WHERE title_type = 'movie' AND primary_title IS NOT NULL AND genres IS NOT NULL
-              AND start_year BETWEEN 1900 AND 1999 AND NOT isnan(average_rating)) AS g) AS ranked
+              AND start_year BETWEEN 1900 AND 1999 AND NOT lower(CAST(average_rating AS VARCHAR)) = 'nan') AS g) AS ranked
 WHERE rn = 1
 ORDER BY decade, genre
 """

@@ -54,11 +54,11 @@ def split_list(field: Column) -> Column:
 
 
 def is_int(field: Column) -> Column:
-    return field.rlike(INT_PATTERN) & F.try_cast(field, "int").isNotNull()
+    return field.rlike(INT_PATTERN) & field.try_cast("int").isNotNull()
 
 
 def is_float(field: Column) -> Column:
-    return field.rlike(FLOAT_PATTERN) & F.try_cast(field, "float").isNotNull()
+    return field.rlike(FLOAT_PATTERN) & field.try_cast("float").isNotNull()
 
 
 def _field(fields: Column, layout: FileLayout, column: str) -> Column:
@@ -93,9 +93,9 @@ def typed_fields(line: Column, layout: FileLayout) -> list[Column]:
     for column, kind, field in zip(layout.columns, layout.kinds, layout.schema.fields):
         raw = _field(fields, layout, column)
         if kind == INT:
-            value = F.try_cast(raw, "int")
+            value = raw.try_cast("int")
         elif kind == FLOAT:
-            value = F.try_cast(raw, "float")
+            value = raw.try_cast("float")
         elif kind == LIST:
             value = split_list(raw)
         else:

@@ -84,6 +84,10 @@ def _sort_key(row):
     return tuple((v is None, repr(v)) for v in row)
 
 
+def sort_rows(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_sort_key)
+
+
 def rows_of(df) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=_sort_key)
 

@@ -95,7 +95,7 @@ def test_known_for_recent_counts_edges(spark):
     ]
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "query,sql",
     [
@@ -114,7 +114,7 @@ def test_matches_sql(spark, which, query, sql):
     assert_matches_sql(query(spark, root), root, sql)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_top_movie_matches_sql_in_order(spark, which):
     from tests.conftest import data_dir, duck
 
