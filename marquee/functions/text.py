@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _WHITESPACE = re.compile(r"\s+")
 
@@ -34,12 +35,12 @@ def folded_form(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_udf(values: pd.Series) -> pd.Series:
     return values.map(normal_form, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return values.map(folded_form, na_action="ignore")
 
