@@ -119,9 +119,10 @@ FROM p WHERE shared / (na + nb - shared) >= 0.5
 
 def minhash_signatures(sets: DataFrame, hashes: int) -> DataFrame:
     """Add ``sig``: for each of ``hashes`` seeded hash functions, the minimum over the set."""
-    sig = F.array(*[
-        F.array_min(F.transform("s", lambda x, seed=seed: F.xxhash64(x, F.lit(seed)))) for seed in range(hashes)
-    ])
+    def seeded(seed: int):
+        return lambda x: F.xxhash64(x, F.lit(seed))
+
+    sig = F.array(*[F.array_min(F.transform("s", seeded(seed))) for seed in range(hashes)])
     return sets.withColumn("sig", sig)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from marquee.schemas import FILE_LAYOUTS
 from marquee.session import checkpoint_root, output_path
 from marquee.sources.catalogue import table_path
+from marquee.plans import dumps
 from marquee.streaming import ingest
 
 LOADED_RATINGS = T.StructType([
@@ -83,3 +84,25 @@ def stream_ingest_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
     for frame in counts[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# What the streaming keyed tables hold once every line has arrived, in SQL.
+STREAM_LATEST_RATINGS_SQL = f"""
+WITH loaded AS ({dumps.LOAD_TITLE_RATINGS_SQL})
+SELECT tconst, average_rating, num_votes, dump_date, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY dump_date DESC, line_no DESC) AS rn FROM loaded) AS x
+WHERE rn = 1
+"""
+
+STREAM_DUMP_LINE_COUNTS_SQL = f"""
+WITH u AS (SELECT DISTINCT source_file, dump_date, line_no, line FROM dump_lines
+           WHERE source_file IN ({", ".join(f"'{f}'" for f in FILE_LAYOUTS)})),
+     d AS ({dumps.VALIDATE_DUMP_LINES_SQL}),
+     h AS (SELECT source_file, line AS header FROM (VALUES {", ".join(f"('{l.source_file}', '{l.header}')"
+                                                              for l in FILE_LAYOUTS.values())}) AS v(source_file, line))
+SELECT u.dump_date, u.source_file, count(*) AS lines, count(d.reason) AS damaged,
+       count(*) FILTER (WHERE u.line = h.header) AS headers,
+       count(*) - count(d.reason) - count(*) FILTER (WHERE u.line = h.header) AS valid
+FROM u LEFT JOIN d USING (source_file, dump_date, line_no) JOIN h USING (source_file)
+GROUP BY u.dump_date, u.source_file
+"""
