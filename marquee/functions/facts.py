@@ -17,11 +17,17 @@ from marquee.operators.filters import filter_complete_rows
 
 def distinct_titles(titles: DataFrame, columns: list[str], where: Column | None = None,
                     required: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct title rows restricted to ``columns`` (``tconst`` always included)."""
+    """Distinct title rows restricted to ``columns`` (``tconst`` always included).
+
+    Rows are hash-partitioned by ``tconst`` before deduplication: that one
+    shuffle serves the deduplication (copies share their id) and any later
+    join or aggregate on ``tconst``, which then needs no shuffle of its own.
+    Ids are near-unique, so this partitioning cannot be skewed.
+    """
     rows = titles if where is None else titles.where(where)
     rows = filter_complete_rows(rows, *required)
     cols = ["tconst"] + [c for c in columns if c != "tconst"]
-    return rows.select(*cols).distinct()
+    return rows.select(*cols).repartition("tconst").distinct()
 
 
 def rated_titles(titles: DataFrame, ratings: DataFrame, columns: list[str], where: Column | None = None,

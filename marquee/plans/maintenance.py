@@ -12,6 +12,7 @@ one row per partition.  Rerunning on the same input writes the same table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from marquee.functions.ratings import best_rating_per_title
 from marquee.plans.dumps import dump_file_sql
 from marquee.session import output_path
 from marquee.sources import catalogue as cat
-from marquee.sources.dumps import NULL_TOKEN, load_dump_file, validate_dump_lines
+from marquee.sources.dumps import load_dump_file, validate_dump_lines
+from marquee.sources.tsv import export_lines
 
 
 def _rating_order() -> F.Column:
@@ -65,13 +67,30 @@ def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame
     return merged.select(key, *[F.col(f"_w.{c}").alias(c) for c in values], F.col("_w.dump_date").alias("updated_on"))
 
 
-def upsert_job(spark: SparkSession, root: str, layout: FileLayout) -> DataFrame:
-    """Validate the file's dump lines, quarantine the damaged ones, merge and write."""
+def catalogue_target(spark: SparkSession, root: str, table: str) -> str:
+    """Where the maintained copy of a catalogue folder's table lives."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, "catalogue", tag, table)
+
+
+def upsert_job(spark: SparkSession, root: str, layout: FileLayout, target: str | None = None) -> DataFrame:
+    """Validate the file's dump lines, quarantine the damaged ones, merge and write in place.
+
+    The maintained table at ``target`` is the base once it exists (the
+    folder's own table before that), and the merge replaces it.  Updates
+    are re-applied by dump date and line number, so rerunning on the same
+    input writes the same table.
+    """
+    target = target or catalogue_target(spark, root, layout.table)
     lines = cat.dump_lines(spark, root)
     damaged = validate_dump_lines(lines.where(F.col("source_file") == layout.source_file))
     cat.write_table(damaged, output_path(spark, "quarantine", layout.table))
-    merged = upsert(cat.read_table(spark, root, layout.table), load_dump_file(lines, layout), layout)
-    return cat.write_table(merged, output_path(spark, "catalogue", layout.table))
+    if cat.path_exists(spark, target):
+        base = spark.read.parquet(target).select(*layout.columns)
+    else:
+        base = cat.read_table(spark, root, layout.table)
+    merged = upsert(base, load_dump_file(lines, layout), layout)
+    return cat.write_table(merged, target)
 
 
 def upsert_title_basics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -200,25 +219,6 @@ FROM lagged WHERE dump_date IS NOT NULL
 
 # -- export back to the dump format ---------------------------------------------
 
-def _export_field(column: str, kind: str) -> F.Column:
-    col = F.col(column)
-    if kind == INT:
-        text = col.cast("string")
-    elif kind == FLOAT:
-        text = F.when(F.isnan(col), F.lit("NaN")).otherwise(F.format_string("%.1f", col))
-    elif kind == LIST:
-        text = F.when(col.isNotNull(), F.concat_ws(",", col))
-    else:
-        text = col
-    return F.coalesce(text, F.lit(NULL_TOKEN))
-
-
-def export_lines(table: DataFrame, layout: FileLayout) -> DataFrame:
-    """Each row of a catalogue table as one line of its dump file."""
-    fields = [_export_field(c, k) for c, k in zip(layout.columns, layout.kinds)]
-    return table.select(F.lit(layout.source_file).alias("file"), F.concat_ws("\t", *fields).alias("line"))
-
-
 def export_catalogue_tsv(tables: dict[str, DataFrame]) -> DataFrame:
     """All four catalogue tables as (file, line) rows in the dump format, no header."""
     frames = [export_lines(tables[layout.table], layout) for layout in FILE_LAYOUTS.values()]

@@ -44,17 +44,32 @@ def dump_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dump_lines")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def _reads_from(df: DataFrame, path: str) -> bool:
+    """Whether any file ``df`` reads lies below ``path``."""
+    prefix = path.rstrip("/") + "/"
+    bare = prefix.split(":", 1)[-1].lstrip("/")
+    return any(f.split(":", 1)[-1].lstrip("/").startswith(bare) for f in df.inputFiles())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path``, replacing what was there.
 
-    The rows are first checkpointed to the shared checkpoint folder, so the
-    write never reads from the folder it replaces: a table can be rewritten
-    from itself (``in place``).  Returns the table as read back.
+    When ``df`` reads from the table it replaces (an in-place rewrite), its
+    rows are first checkpointed to the shared checkpoint folder so that the
+    write never reads the folder it deletes.  Returns the table as read back.
     """
     spark = df.sparkSession
-    materialized = cut_lineage(df)
-    writer = materialized.write.mode("overwrite")
+    source = cut_lineage(df) if _reads_from(df, path) else df
+    writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.parquet(path)
+    return written.select(*df.columns)

@@ -57,8 +57,8 @@ def test_top_movie_by_decade_genre_edges(spark):
 
 
 def test_top_movie_ties_use_utf16_order_and_skip_nan(spark):
-    # U+FF21 (full-width A) sorts after an astral character in UTF-16 order,
-    # though before it by code point.
+    # Made-up titles: U+FF21 (full-width A) sorts after an astral character
+    # in UTF-16 order, though before it by code point.
     rows = [
         ("x1", "movie", "Ａ", None, 0, 1950, None, None, "Drama"),
         ("x2", "movie", "\U0001d400", None, 0, 1951, None, None, "Drama"),
@@ -131,3 +131,27 @@ def test_catalogue_report_holds_four_answers(spark, sf0001):
     answers = {r["answer"] for r in got.select("answer").distinct().collect()}
     assert answers <= {"genre_runtime_stats", "acclaimed_movies", "top_movie_by_decade_genre", "prolific_people"}
     assert "genre_runtime_stats" in answers
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_headline_plans_stay_in_the_jvm(spark, sf0001):
+    for job in (core.genre_runtime_stats_job, core.acclaimed_movies_job, core.top_movie_by_decade_genre_job,
+                core.prolific_people_job):
+        plan = _plan_text(job(spark, sf0001))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_results_survive_repartitioning(spark, odd):
+    from marquee.sources import catalogue as cat
+
+    titles, ratings, names = cat.title_basics(spark, odd), cat.title_ratings(spark, odd), cat.name_basics(spark, odd)
+    shuffled = [df.repartition(13, "tconst" if "tconst" in df.columns else "nconst") for df in (titles, ratings, names)]
+    assert rows_of(core.genre_runtime_stats(titles)) == rows_of(core.genre_runtime_stats(shuffled[0]))
+    assert rows_of(core.acclaimed_movies(titles, ratings)) == rows_of(core.acclaimed_movies(*shuffled[:2]))
+    assert [tuple(r) for r in core.top_movie_by_decade_genre(titles, ratings).collect()] == [
+        tuple(r) for r in core.top_movie_by_decade_genre(*shuffled[:2]).collect()
+    ]
+    assert rows_of(core.prolific_people(titles, names)) == rows_of(core.prolific_people(shuffled[0], shuffled[2]))

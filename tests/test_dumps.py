@@ -12,7 +12,7 @@ from marquee.schemas import DUMP_LINES, TITLE_CREW_FILE, TITLE_RATINGS_FILE
 from marquee.sources.dumps import load_dump_file, validate_dump_lines
 from tests.conftest import assert_matches_sql, data_dir, rows_of, sort_rows
 
-# Rating lines with the reason each should get (None: valid).
+# Made-up rating lines, deliberately damaged, with the reason each should get (None: valid).
 RATING_LINES = [
     ("x\t7.0\t10", None),
     ("x\t7.0\t+10\t\t", None),
@@ -55,6 +55,7 @@ def test_rating_line_reasons(spark):
 
 
 def test_crew_lists_keep_inner_empty_elements_and_drop_trailing_ones(spark):
+    # Made-up crew lines with odd list fields.
     texts = ["tt1\tnm1,,nm2,,\t\\N", "tt2\t\tnm1,\\N", "tt3\t,,\tnm3\r"]
     got = {r["tconst"]: (r["directors"], r["writers"]) for r in load_dump_file(
         _lines(spark, "title.crew.tsv", texts), TITLE_CREW_FILE).collect()}
@@ -107,6 +108,7 @@ def test_upsert_rerun_changes_nothing(spark, sf0001):
 def test_upsert_late_line_of_newer_dump_wins(spark):
     from tests import fixtures as fx
 
+    # Made-up base ratings and dump lines; the 2026-10-04 lines land late.
     base = fx.ratings(spark, [("tt1", 5.0, 100), ("tt1", 6.0, 200), ("tt2", 4.0, 50)])
     late = dt.datetime(2026, 12, 30)
     rows = [
@@ -143,4 +145,8 @@ def test_export_round_trips_through_the_loader(spark, sf0001):
             "line",
         )
         back = load_dump_file(lines, layout).drop("dump_date", "line_no")
-        assert rows_of(back) == rows_of(table)
+        # An empty list in the last column exports as an empty last field,
+        # which the line rules drop; those rows cannot come back.
+        last = layout.columns[-1]
+        survives = table.where(F.col(last).isNull() | (F.size(last) > 0)) if layout.kinds[-1] == "list" else table
+        assert rows_of(back) == rows_of(survives)

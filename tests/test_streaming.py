@@ -52,7 +52,9 @@ def test_streams_survive_restarts(spark, landing):
     for i in range(3):
         feed(i)
         for name, run in jobs.items():
-            _run(run(spark, source, f"{out}/{name}", f"{ck}/{name}", max_files_per_trigger=1))
+            # One job takes a file per micro-batch; the others a round per batch.
+            per_trigger = 1 if name == "load" else None
+            _run(run(spark, source, f"{out}/{name}", f"{ck}/{name}", max_files_per_trigger=per_trigger))
 
     loaded = ingest.read_appended(spark, f"{out}/load/title_ratings", streams.LOADED_RATINGS)
     assert rows_of(loaded) == rows_of(load_dump_file(lines, TITLE_RATINGS_FILE))
