@@ -59,3 +59,15 @@ def top_k(df: DataFrame, order: list[Column], k: int, place: str = "place") -> D
 def sort_by(df: DataFrame, *order: Column | str) -> DataFrame:
     """A global sort (range-partitioned) on the given keys."""
     return df.orderBy(*order)
+
+
+def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
+    """A global sort of a result bounded by its grouping, done in one task.
+
+    For aggregated results whose row count is fixed by the group keys (ten
+    decade digits times the genres, say) one task sorts faster than range
+    partitioning, which first runs a sampling job over the input.  The rows
+    are moved by a shuffle (not ``coalesce``), so the aggregate above keeps
+    all of its tasks and only its small output meets in the one sorting task.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

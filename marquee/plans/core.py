@@ -26,7 +26,7 @@ from marquee.operators.filters import (
     rating_is_number,
 )
 from marquee.operators.joins import join_known_for_titles, join_title_ratings, semi_join_rated_titles
-from marquee.operators.ranking import sort_by, top_per_group, utf16_key
+from marquee.operators.ranking import sort_small, top_per_group, utf16_key
 from marquee.operators.reshape import bucket_by_decade, explode_genres
 from marquee.sources import catalogue as cat
 
@@ -160,7 +160,8 @@ def top_movie_by_decade_genre(
         "primary_title",
         "title",
     )
-    return sort_by(best, "decade", utf16_key("genre"))
+    # At most ten decade digits times the distinct genres: sorted in one task.
+    return sort_small(best, "decade", utf16_key("genre"))
 
 
 def top_movie_by_decade_genre_job(spark: SparkSession, root: str) -> DataFrame:

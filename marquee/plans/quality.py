@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.facts import distinct_titles
 from marquee.schemas import CATALOGUE_SCHEMAS
 from marquee.sources import catalogue as cat
 
@@ -244,9 +245,9 @@ UNION ALL SELECT DISTINCT 'person', nconst, 'death_in_future', death_year, 2026
 
 def titles_without_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per (title_type, start_year): titles, unrated titles and their share; nulls form groups."""
-    distinct_titles = titles.select("tconst", "title_type", "start_year").distinct()
+    rows = distinct_titles(titles, ["title_type", "start_year"])
     rated = ratings.select("tconst").distinct().withColumn("rated", F.lit(True))
-    flagged = distinct_titles.join(rated, "tconst", "left")
+    flagged = rows.join(rated, "tconst", "left")
     return flagged.groupBy("title_type", "start_year").agg(
         F.count(F.lit(1)).alias("titles"),
         F.count(F.when(F.col("rated").isNull(), 1)).alias("unrated"),
@@ -313,8 +314,7 @@ def crew_coverage_by_type(titles: DataFrame, crew: DataFrame) -> DataFrame:
         F.max(has_director).alias("has_directors"),
         F.max(has_writer).alias("has_writers"),
     )
-    distinct_titles = titles.select("tconst", "title_type").distinct()
-    joined = distinct_titles.join(per_title, "tconst", "left")
+    joined = distinct_titles(titles, ["title_type"]).join(per_title, "tconst", "left")
     out = joined.groupBy("title_type").agg(
         F.count(F.lit(1)).alias("titles"),
         F.count("crew_row").alias("with_crew_row"),

@@ -50,18 +50,26 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-    if not directory:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors can reach"
-        )
-    return directory.rstrip("/")
+    """The cluster's shared checkpoint folder, stable across applications.
+
+    Taken from ``spark.checkpoint.dir``, else from the folder given to
+    ``SparkContext.setCheckpointDir`` (without the per-application folder
+    Spark adds below it).  When neither is set, a ``marquee-checkpoints``
+    folder inside the session's warehouse folder (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and registered with the context.
+    """
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured:
+        root = configured
+    elif current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
+    else:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marquee-checkpoints"
+    if not current:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
