@@ -26,6 +26,11 @@ def count_per_key(df: DataFrame, keys: list[str], alias: str = "count") -> DataF
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias(alias))
 
 
+def count_per_person(df: DataFrame, alias: str = "title_count") -> DataFrame:
+    """Rows per (nconst, primary_name): namesakes with different ids stay apart."""
+    return count_per_key(df, ["nconst", "primary_name"], alias)
+
+
 def having_min_count(df: DataFrame, column: str, minimum: int) -> DataFrame:
     """Keep groups whose count reaches ``minimum``."""
     return df.where(F.col(column) >= minimum)

@@ -71,3 +71,8 @@ def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
     all of its tasks and only its small output meets in the one sorting task.
     """
     return df.repartition(1).sortWithinPartitions(*order)
+
+
+def sort_by_decade_genre(df: DataFrame) -> DataFrame:
+    """Ascending by decade, then genre in UTF-16 code-unit order (a small, bounded result)."""
+    return sort_small(df, "decade", utf16_key("genre"))

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def project_columns(df: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+    """Pick (and rename) columns, keeping duplicate rows: ``project_columns(df, "tconst", title="primary_title")``."""
+    return df.select(*columns, *[F.col(source).alias(name) for name, source in renamed.items()])
+
+
 def explode_list(df: DataFrame, column: str, alias: str, *keep: str) -> DataFrame:
     """One row per list element, repeats included; null and empty lists give none."""
     return df.select(*keep, F.explode(F.col(column)).alias(alias))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.aggregates import count_list_matches, count_per_key, grouped_stats, having_min_count
+from marquee.operators.aggregates import count_list_matches, count_per_person, grouped_stats, having_min_count
 from marquee.operators.filters import (
     filter_complete_rows,
     filter_list_length,
@@ -26,8 +26,8 @@ from marquee.operators.filters import (
     rating_is_number,
 )
 from marquee.operators.joins import join_known_for_titles, join_title_ratings, semi_join_rated_titles
-from marquee.operators.ranking import sort_small, top_per_group, utf16_key
-from marquee.operators.reshape import bucket_by_decade, explode_genres
+from marquee.operators.ranking import sort_by_decade_genre, top_per_group, utf16_key
+from marquee.operators.reshape import bucket_by_decade, explode_genres, project_columns
 from marquee.sources import catalogue as cat
 
 
@@ -87,7 +87,7 @@ def acclaimed_movies(
     namesakes and repeated rows each give a row.  Bounds are inclusive.
     """
     movies, good = _acclaimed_sides(titles, ratings, years, min_rating, min_votes, title_type)
-    return join_title_ratings(movies, good).select(F.col("primary_title").alias("title"))
+    return project_columns(join_title_ratings(movies, good), title="primary_title")
 
 
 def acclaimed_movies_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +161,7 @@ def top_movie_by_decade_genre(
         "title",
     )
     # At most ten decade digits times the distinct genres: sorted in one task.
-    return sort_small(best, "decade", utf16_key("genre"))
+    return sort_by_decade_genre(best)
 
 
 def top_movie_by_decade_genre_job(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def prolific_people(
     named = filter_list_length(named, "known_for_titles", min_titles)
     recent = filter_year_range(titles, years).select("tconst")
     matches = join_known_for_titles(named, recent)
-    counts = count_per_key(matches, ["nconst", "primary_name"], "title_count")
+    counts = count_per_person(matches, "title_count")
     return having_min_count(counts, "title_count", min_titles).select(
         F.col("primary_name").alias("name"), "title_count"
     )

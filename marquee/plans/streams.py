@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import FILE_LAYOUTS
-from marquee.session import checkpoint_root, output_path
-from marquee.sources.catalogue import table_path
+from marquee.session import output_path
+from marquee.sources.catalogue import path_exists, table_path
 from marquee.plans import dumps
 from marquee.streaming import ingest
 
@@ -37,9 +37,14 @@ QUARANTINE = T.StructType([
 
 
 def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
+    """Source, sink and checkpoint of one job over one folder.
+
+    The checkpoint sits inside the job's own output folder, so a sink and
+    the stream state that produced it always move (or start afresh) together.
+    """
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    source = table_path(root, "dump_lines")
-    return source, output_path(spark, "streams", f"{name}-{tag}"), f"{checkpoint_root(spark)}/marquee-streams/{name}-{tag}"
+    base = output_path(spark, "streams", f"{name}-{tag}")
+    return table_path(root, "dump_lines"), f"{base}/data", f"{base}/_checkpoint"
 
 
 def _run(query) -> None:
@@ -60,16 +65,39 @@ def stream_quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame
     return ingest.read_appended(spark, target, QUARANTINE)
 
 
+LATEST_RATINGS = T.StructType([
+    T.StructField("tconst", T.StringType()),
+    T.StructField("average_rating", T.FloatType()),
+    T.StructField("num_votes", T.IntegerType()),
+    T.StructField("dump_date", T.DateType()),
+    T.StructField("line_no", T.LongType()),
+])
+LINE_COUNTS = T.StructType([
+    T.StructField("dump_date", T.DateType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("damaged", T.LongType()),
+    T.StructField("headers", T.LongType()),
+    T.StructField("valid", T.LongType()),
+])
+
+
+def _read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_latest_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     source, target, checkpoint = _folders(spark, root, "latest_ratings")
     _run(ingest.run_latest_ratings(spark, source, target, checkpoint))
-    return spark.read.parquet(target)
+    return _read_keyed(spark, target, LATEST_RATINGS)
 
 
 def stream_dump_line_counts_job(spark: SparkSession, root: str) -> DataFrame:
     source, target, checkpoint = _folders(spark, root, "dump_line_counts")
     _run(ingest.run_dump_line_counts(spark, source, target, checkpoint))
-    return spark.read.parquet(target)
+    return _read_keyed(spark, target, LINE_COUNTS)
 
 
 def stream_ingest_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +105,12 @@ def stream_ingest_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
     source, target, checkpoint = _folders(spark, root, "ingest_dump_lines")
     _run(ingest.run_ingest_dump_lines(spark, source, target, checkpoint))
     counts = []
-    for name in [layout.table for layout in FILE_LAYOUTS.values()] + ["quarantine"]:
-        table = spark.read.parquet(f"{target}/{name}").drop(ingest.BATCH_COLUMN)
+    schemas = {layout.table: T.StructType(
+        [T.StructField("dump_date", T.DateType()), T.StructField("line_no", T.LongType())] + layout.schema.fields
+    ) for layout in FILE_LAYOUTS.values()}
+    schemas["quarantine"] = QUARANTINE
+    for name, schema in schemas.items():
+        table = ingest.read_appended(spark, f"{target}/{name}", schema)
         counts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     out = counts[0]
     for frame in counts[1:]:

@@ -42,6 +42,11 @@ def tsv_damage(spark: SparkSession, path: str, table: str | FileLayout) -> DataF
     return lines.select("line", damage_reason(line, layout).alias("reason")).where(F.col("reason").isNotNull())
 
 
+def validate_table(spark: SparkSession, path: str, table: str | FileLayout) -> DataFrame:
+    """Lines of a catalogue file with a wrong field count, a missing required value or a bad number."""
+    return tsv_damage(spark, path, table)
+
+
 def read_tsv_table(spark: SparkSession, path: str, table: str | FileLayout, validate: bool = True) -> DataFrame:
     """A catalogue table typed from TSV files, with its declared column names and types."""
     layout = _layout(table)

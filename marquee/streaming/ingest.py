@@ -8,8 +8,8 @@ the batch loaders, and writes through ``foreachBatch``.  Appending sinks
 write each micro-batch into its own ``batch_id=N`` folder with overwrite
 semantics, so a batch replayed after a failure replaces its own output and
 every line lands exactly once; keyed tables are rewritten from the
-aggregate state.  Checkpoints live below the shared checkpoint folder, so a
-stopped job resumes where it left off.
+aggregate state.  A job restarted with the same checkpoint folder resumes
+where it left off.
 
 Each ``run_*`` function processes what is available and returns the query
 (``availableNow`` trigger) - schedule it, or pass ``trigger`` to keep it
@@ -22,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import DUMP_LINES, FILE_LAYOUTS, TITLE_RATINGS_FILE
-from marquee.sources.dumps import LINE_KEY, classify_lines, typed_fields
+from marquee.sources.catalogue import path_exists
+from marquee.sources.dumps import LINE_KEY, classify_lines, damage_reason, typed_fields
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,7 +40,7 @@ def read_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+    if path_exists(spark, path) and fs.getFileStatus(hadoop_path).isFile():
         # A single file: watch it through a one-file glob in its folder.
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
@@ -58,8 +60,8 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written batch by batch, without the batch column."""
-    from pyspark.sql import types as T
-
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.IntegerType())])
     return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
 
@@ -132,8 +134,6 @@ def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint
     layout = TITLE_RATINGS_FILE
     lines = read_dump_stream(spark, source, max_files_per_trigger).where(F.col("source_file") == layout.source_file)
     line = F.col("line")
-    from marquee.sources.dumps import damage_reason
-
     valid = lines.where((line != layout.header) & damage_reason(line, layout).isNull()).select(
         "dump_date", "line_no", *typed_fields(line, layout)
     )

@@ -141,3 +141,12 @@ def test_minhash_finds_most_exact_pairs(spark, which):
     assert pairs <= exact
     assert len(pairs) >= 0.9 * len(exact)
     assert all(0.0 <= r["estimated_jaccard"] <= 1.0 for r in found)
+
+
+def test_minhash_crowded_buckets_go_to_the_exact_join(spark, sf0001):
+    from marquee.sources import catalogue as cat
+
+    people_df = cat.name_basics(spark, sf0001)
+    exact = rows_of(similarity.similar_people_by_known_for(people_df).select("person_a", "person_b", "jaccard"))
+    crowded = similarity.similar_people_minhash(people_df, max_bucket=1)
+    assert rows_of(crowded.select("person_a", "person_b", "jaccard")) == exact
