@@ -22,7 +22,7 @@ from marquee.schemas import (
     TITLE_RATINGS_FILE,
     FileLayout,
 )
-from marquee.session import output_path
+from marquee.session import folder_tag, output_path
 from marquee.sources import catalogue as cat
 from marquee.sources.dumps import (
     LINE_KEY,
@@ -38,7 +38,7 @@ from marquee.sources.dumps import (
 def load_file_job(spark: SparkSession, root: str, layout: FileLayout) -> DataFrame:
     """Parse one file's dump lines into typed rows and write them as a table."""
     rows = load_dump_file(cat.dump_lines(spark, root), layout)
-    return cat.write_table(rows, output_path(spark, "loaded", layout.table))
+    return cat.write_table(rows, output_path(spark, "loaded", folder_tag(root), layout.table))
 
 
 def load_title_basics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def load_name_basics_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine every damaged line of the four files, with its reason."""
     damaged = validate_dump_lines(cat.dump_lines(spark, root))
-    return cat.write_table(damaged, output_path(spark, "quarantine", "dump_lines"))
+    return cat.write_table(damaged, output_path(spark, "quarantine", folder_tag(root), "dump_lines"))
 
 
 def _sql_checks(layout: FileLayout) -> tuple[str, str, str]:
@@ -133,7 +133,7 @@ def dedupe_dump_lines(lines: DataFrame) -> DataFrame:
 
 def dedupe_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
     deduped = dedupe_dump_lines(cat.dump_lines(spark, root))
-    return cat.write_table(deduped, output_path(spark, "deduped", "dump_lines"))
+    return cat.write_table(deduped, output_path(spark, "deduped", folder_tag(root), "dump_lines"))
 
 
 DEDUPE_DUMP_LINES_SQL = """

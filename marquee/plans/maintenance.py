@@ -12,7 +12,6 @@ one row per partition.  Rerunning on the same input writes the same table.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from marquee.schemas import (
 )
 from marquee.functions.ratings import best_rating_per_title
 from marquee.plans.dumps import dump_file_sql
-from marquee.session import output_path
+from marquee.session import folder_tag, output_path
 from marquee.sources import catalogue as cat
 from marquee.sources.dumps import load_dump_file, validate_dump_lines
 from marquee.sources.tsv import export_lines
@@ -69,8 +68,7 @@ def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame
 
 def catalogue_target(spark: SparkSession, root: str, table: str) -> str:
     """Where the maintained copy of a catalogue folder's table lives."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "catalogue", tag, table)
+    return output_path(spark, "catalogue", folder_tag(root), table)
 
 
 def upsert_job(spark: SparkSession, root: str, layout: FileLayout, target: str | None = None) -> DataFrame:
@@ -84,7 +82,7 @@ def upsert_job(spark: SparkSession, root: str, layout: FileLayout, target: str |
     target = target or catalogue_target(spark, root, layout.table)
     lines = cat.dump_lines(spark, root)
     damaged = validate_dump_lines(lines.where(F.col("source_file") == layout.source_file))
-    cat.write_table(damaged, output_path(spark, "quarantine", layout.table))
+    cat.write_table(damaged, output_path(spark, "quarantine", folder_tag(root), layout.table))
     if cat.path_exists(spark, target):
         base = spark.read.parquet(target).select(*layout.columns)
     else:
@@ -233,7 +231,7 @@ def export_catalogue_tsv_job(spark: SparkSession, root: str) -> DataFrame:
     tables = {layout.table: cat.read_table(spark, root, layout.table) for layout in FILE_LAYOUTS.values()}
     for layout in FILE_LAYOUTS.values():
         lines = export_lines(tables[layout.table], layout).select("line")
-        lines.write.mode("overwrite").text(output_path(spark, "export", layout.source_file))
+        lines.write.mode("overwrite").text(output_path(spark, "export", folder_tag(root), layout.source_file))
     return export_catalogue_tsv(tables)
 
 

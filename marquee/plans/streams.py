@@ -8,14 +8,12 @@ checkpoint and changes nothing, while another folder gets its own stream.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import FILE_LAYOUTS
-from marquee.session import output_path
+from marquee.session import folder_tag, output_path
 from marquee.sources.catalogue import path_exists, table_path
 from marquee.plans import dumps
 from marquee.streaming import ingest
@@ -42,8 +40,7 @@ def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
     The checkpoint sits inside the job's own output folder, so a sink and
     the stream state that produced it always move (or start afresh) together.
     """
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    base = output_path(spark, "streams", f"{name}-{tag}")
+    base = output_path(spark, "streams", f"{name}-{folder_tag(root)}")
     return table_path(root, "dump_lines"), f"{base}/data", f"{base}/_checkpoint"
 
 

@@ -9,6 +9,7 @@ ever written to a machine-local temporary folder unless the caller chose it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def folder_tag(root: str) -> str:
+    """A short stable tag for a catalogue folder, keeping outputs of different folders apart."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/marquee-scratch/{label}-{uuid.uuid4().hex}"

@@ -114,3 +114,30 @@ def test_collaboration_pairs_count_titles_once(spark):
     ]
     got = rows_of(crew.collaboration_pairs(fx.crew(spark, crew_rows), min_shared=1))
     assert got == [("a", "b", 2), ("a", "c", 2), ("b", "c", 1)]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_find_titles_by_name_by_hand(spark, which):
+    root = data_dir(which)
+    titles = _pandas(root, "title_basics")
+    ratings = _pandas(root, "title_ratings")
+    # Search for the most common normalized title so that the phrase has matches.
+    common = titles["primary_title"].dropna().map(normal_form).value_counts().index[0]
+    hits = titles[titles["primary_title"].map(lambda t: t is not None and normal_form(t) == common)
+                  | titles["original_title"].map(lambda t: t is not None and normal_form(t) == common)]
+    hits = hits.drop_duplicates("tconst")
+    best = {}
+    for t, r, v in ratings.itertuples(index=False):
+        key = (v, -1.0 if r != r else r)
+        if t not in best or key > best[t][0]:
+            best[t] = (key, r, v)
+    expected = []
+    for row in hits.itertuples(index=False):
+        rating = best.get(row.tconst)
+        start = None if pd.isna(row.start_year) else int(row.start_year)
+        expected.append((row.tconst, row.title_type, row.primary_title, start,
+                         None if rating is None else float(rating[1]), None if rating is None else int(rating[2])))
+    from marquee.sources import catalogue as cat
+
+    got = people.find_titles_by_name(cat.title_basics(spark, root), cat.title_ratings(spark, root), phrase=common)
+    assert rows_of(got) == sort_rows(expected)
