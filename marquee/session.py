@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "marquee.output.dir"
@@ -99,7 +100,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 
     Used by iterative jobs so that plans stay short and a lost executor only
-    costs recomputation back to the last checkpoint.
+    costs recomputation back to the last checkpoint.  The rows are cached
+    while the checkpoint is written, so they are computed once rather than
+    once for the count and again for the write.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
