@@ -180,7 +180,7 @@ damaged AS ({VALIDATE_DUMP_LINES_SQL})
 SELECT p.dump_date, p.source_file, sum(deliveries)::BIGINT AS deliveries, count(*) AS distinct_lines,
        (sum(deliveries) - count(*))::BIGINT AS repeated_deliveries,
        count(d.reason) AS damaged_lines,
-       count(*) FILTER (WHERE p.first_landed_at >= (p.dump_date + INTERVAL 7 DAY)) AS late_lines,
+       count(*) FILTER (WHERE p.first_landed_at >= timezone('UTC', p.dump_date + INTERVAL 7 DAY)) AS late_lines,
        min(p.first_landed_at) AS first_landed_at, max(p.last_landed_at) AS last_landed_at
 FROM per_line p LEFT JOIN damaged d USING (source_file, dump_date, line_no)
 GROUP BY p.dump_date, p.source_file
