@@ -126,11 +126,25 @@ def test_top_movie_matches_sql_in_order(spark, which):
     assert [(d,) for d, _, _ in got] == sorted((d,) for d, _, _ in got)
 
 
-def test_catalogue_report_holds_four_answers(spark, sf0001):
-    got = core.catalogue_report_job(spark, sf0001)
-    answers = {r["answer"] for r in got.select("answer").distinct().collect()}
-    assert answers <= {"genre_runtime_stats", "acclaimed_movies", "top_movie_by_decade_genre", "prolific_people"}
-    assert "genre_runtime_stats" in answers
+def test_catalogue_report_holds_the_four_answers(spark, sf0001):
+    import json
+
+    report = core.catalogue_report_job(spark, sf0001).collect()
+    separate = {
+        "genre_runtime_stats": core.genre_runtime_stats_job(spark, sf0001),
+        "acclaimed_movies": core.acclaimed_movies_job(spark, sf0001),
+        "top_movie_by_decade_genre": core.top_movie_by_decade_genre_job(spark, sf0001),
+        "prolific_people": core.prolific_people_job(spark, sf0001),
+    }
+    def canon(row: dict) -> str:
+        # JSON writes 32-bit floats at their shortest form; compare at 4 places.
+        return json.dumps({k: round(v, 4) if isinstance(v, float) else v for k, v in row.items()}, sort_keys=True)
+
+    for name, df in separate.items():
+        rows = [json.loads(r["row"]) for r in report if r["answer"] == name]
+        assert sorted(canon(r) for r in rows) == sorted(canon(r.asDict()) for r in df.collect()), name
+    ordered = sorted((r["position"], json.loads(r["row"])) for r in report if r["answer"] == "top_movie_by_decade_genre")
+    assert [row for _, row in ordered] == [r.asDict() for r in separate["top_movie_by_decade_genre"].collect()]
 
 
 def _plan_text(df) -> str:
