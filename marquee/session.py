@@ -20,13 +20,17 @@ OUTPUT_DIR_CONF = "marquee.output.dir"
 # Settings a catalogue job wants from its session: adaptive execution with
 # partition coalescing and skew-join splitting (the known-for lists and the
 # crew lists each carry one very hot id), UTC timestamps, Arrow batches for the
-# few vectorized Python helpers.
+# few vectorized Python helpers, and a disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming deduplication keeps every line key it has seen; RocksDB keeps
+    # that state on local disk instead of executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
