@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Let Spark remove round checkpoints of iterative jobs once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps every line key it has seen; RocksDB keeps
     # that state on local disk instead of executor memory.
     "spark.sql.streaming.stateStore.providerClass":
