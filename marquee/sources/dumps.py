@@ -47,6 +47,20 @@ def split_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
 
 
+FIELDS = "_fields"
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the split fields of ``line`` as column ``_fields``, computed once per row.
+
+    The field checks refer to the fields a dozen times.  Produced by a
+    generator (``inline`` of a one-element array), the column cannot be
+    substituted back into the filters above it, so every line is split once
+    instead of once per check.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(split_fields(F.col("line")).alias(FIELDS)))))
+
+
 def split_list(field: Column) -> Column:
     """Comma-split a list field, dropping trailing empty elements."""
     trimmed = F.regexp_replace(field, r",+\z", "")
@@ -65,9 +79,12 @@ def _field(fields: Column, layout: FileLayout, column: str) -> Column:
     return F.get(fields, layout.columns.index(column))
 
 
-def damage_reason(line: Column, layout: FileLayout) -> Column:
-    """The reason a line of ``layout``'s file is damaged, or null when it is valid."""
-    fields = split_fields(line)
+def damage_reason(line: Column, layout: FileLayout, fields: Column | None = None) -> Column:
+    """The reason a line of ``layout``'s file is damaged, or null when it is valid.
+
+    ``fields`` may pass the line's already split fields (``split_fields``).
+    """
+    fields = split_fields(line) if fields is None else fields
     missing = reduce(
         lambda a, b: a | b, [_field(fields, layout, c) == NULL_TOKEN for c in layout.required]
     )
@@ -86,9 +103,9 @@ def damage_reason(line: Column, layout: FileLayout) -> Column:
     )
 
 
-def typed_fields(line: Column, layout: FileLayout) -> list[Column]:
+def typed_fields(line: Column, layout: FileLayout, fields: Column | None = None) -> list[Column]:
     """The typed columns of a valid line, named and typed as the catalogue table."""
-    fields = split_fields(line)
+    fields = split_fields(line) if fields is None else fields
     out = []
     for column, kind, field in zip(layout.columns, layout.kinds, layout.schema.fields):
         raw = _field(fields, layout, column)
@@ -118,7 +135,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_header`` and ``reason`` to dump lines of the four known files."""
+    """Add ``is_header``, ``reason`` and the split ``_fields`` to dump lines of the four known files."""
     layouts = list(FILE_LAYOUTS.values())
     source = F.col("source_file")
     header = reduce(
@@ -126,14 +143,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         layouts[1:],
         F.when(source == layouts[0].source_file, F.col("line") == layouts[0].header),
     )
+    fields = F.col(FIELDS)
     reason = reduce(
-        lambda acc, lay: acc.when(source == lay.source_file, damage_reason(F.col("line"), lay)),
+        lambda acc, lay: acc.when(source == lay.source_file, damage_reason(F.col("line"), lay, fields)),
         layouts[1:],
-        F.when(source == layouts[0].source_file, damage_reason(F.col("line"), layouts[0])),
+        F.when(source == layouts[0].source_file, damage_reason(F.col("line"), layouts[0], fields)),
     )
     known = source.isin([lay.source_file for lay in layouts])
     return (
-        lines.where(known)
+        with_fields(lines.where(known))
         .withColumn("is_header", header)
         .withColumn("reason", F.when(~F.col("is_header"), reason))
     )
@@ -157,7 +175,8 @@ def load_dump_file(lines: DataFrame, layout: FileLayout) -> DataFrame:
     unique = lines.where(F.col("source_file") == layout.source_file).select(
         "dump_date", "line_no", "line"
     ).distinct()
-    line = F.col("line")
-    return unique.where((line != layout.header) & damage_reason(line, layout).isNull()).select(
-        "dump_date", "line_no", *typed_fields(line, layout)
+    line, fields = F.col("line"), F.col(FIELDS)
+    split = with_fields(unique.where(line != layout.header))
+    return split.where(damage_reason(line, layout, fields).isNull()).select(
+        "dump_date", "line_no", *typed_fields(line, layout, fields)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import FLOAT, INT, LAYOUT_BY_TABLE, LIST, FileLayout
-from marquee.sources.dumps import NULL_TOKEN, damage_reason, typed_fields
+from marquee.sources.dumps import FIELDS, NULL_TOKEN, damage_reason, typed_fields, with_fields
 
 
 class DamagedLineError(ValueError):
@@ -38,8 +38,10 @@ def tsv_damage(spark: SparkSession, path: str, table: str | FileLayout) -> DataF
     """Every damaged line of the files at ``path`` with its reason (header lines excluded)."""
     layout = _layout(table)
     line = F.col("line")
-    lines = read_lines(spark, path).where(line != layout.header)
-    return lines.select("line", damage_reason(line, layout).alias("reason")).where(F.col("reason").isNotNull())
+    lines = with_fields(read_lines(spark, path).where(line != layout.header))
+    return lines.select("line", damage_reason(line, layout, F.col(FIELDS)).alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def validate_table(spark: SparkSession, path: str, table: str | FileLayout) -> DataFrame:
@@ -54,9 +56,9 @@ def read_tsv_table(spark: SparkSession, path: str, table: str | FileLayout, vali
         bad = tsv_damage(spark, path, layout).first()
         if bad is not None:
             raise DamagedLineError(f"{layout.source_file}: {bad['reason']} in line {bad['line']!r}")
-    line = F.col("line")
-    rows = read_lines(spark, path).where((line != layout.header) & damage_reason(line, layout).isNull())
-    return rows.select(*typed_fields(line, layout))
+    line, fields = F.col("line"), F.col(FIELDS)
+    rows = with_fields(read_lines(spark, path).where(line != layout.header))
+    return rows.where(damage_reason(line, layout, fields).isNull()).select(*typed_fields(line, layout, fields))
 
 
 def _export_field(column: str, kind: str) -> F.Column:

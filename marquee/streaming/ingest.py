@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import DUMP_LINES, FILE_LAYOUTS, TITLE_RATINGS_FILE
 from marquee.sources.catalogue import path_exists
-from marquee.sources.dumps import LINE_KEY, classify_lines, damage_reason, typed_fields
+from marquee.sources.dumps import FIELDS, LINE_KEY, classify_lines, damage_reason, typed_fields, with_fields
 
 BATCH_COLUMN = "batch_id"
 
@@ -87,7 +87,7 @@ def run_ingest_dump_lines(spark: SparkSession, source: str, target: str, checkpo
         for layout in FILE_LAYOUTS.values():
             rows = batch.where((F.col("source_file") == layout.source_file) & ~F.col("is_header")
                                & F.col("reason").isNull())
-            _append_batch(rows.select("dump_date", "line_no", *typed_fields(F.col("line"), layout)),
+            _append_batch(rows.select("dump_date", "line_no", *typed_fields(F.col("line"), layout, F.col(FIELDS))),
                           f"{target}/{layout.table}", batch_id)
         damaged = batch.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
         _append_batch(damaged, f"{target}/quarantine", batch_id)
@@ -106,7 +106,7 @@ def run_load_title_ratings(spark: SparkSession, source: str, target: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         valid = batch.where(~F.col("is_header") & F.col("reason").isNull())
-        _append_batch(valid.select("dump_date", "line_no", *typed_fields(F.col("line"), layout)),
+        _append_batch(valid.select("dump_date", "line_no", *typed_fields(F.col("line"), layout, F.col(FIELDS))),
                       f"{target}/{layout.table}", batch_id)
         _append_batch(batch.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"),
                       f"{target}/quarantine", batch_id)
@@ -133,9 +133,10 @@ def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint
     """
     layout = TITLE_RATINGS_FILE
     lines = read_dump_stream(spark, source, max_files_per_trigger).where(F.col("source_file") == layout.source_file)
-    line = F.col("line")
-    valid = lines.where((line != layout.header) & damage_reason(line, layout).isNull()).select(
-        "dump_date", "line_no", *typed_fields(line, layout)
+    line, fields = F.col("line"), F.col(FIELDS)
+    split = with_fields(lines.where(line != layout.header))
+    valid = split.where(damage_reason(line, layout, fields).isNull()).select(
+        "dump_date", "line_no", *typed_fields(line, layout, fields)
     )
     latest = valid.groupBy("tconst").agg(
         F.max(F.struct("dump_date", "line_no", "average_rating", "num_votes")).alias("w")
