@@ -66,3 +66,14 @@ def test_damaged_file_is_refused_with_the_line(spark):
     assert [tuple(r) for r in read_tsv_table(spark, path, "title_ratings", validate=False).collect()] == [
         ("tt1", 7.0, 10)
     ]
+
+
+def test_table_rewritten_from_itself(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="inplace-")
+    path = os.path.join(folder, "ratings")
+    original = cat.read_table(spark, sf0001, "title_ratings")
+    cat.write_table(original, path)
+    current = spark.read.parquet(path)
+    bumped = current.withColumn("num_votes", F.col("num_votes") + 1)
+    back = cat.write_table(bumped, path)
+    assert rows_of(back) == rows_of(original.withColumn("num_votes", F.col("num_votes") + 1))
