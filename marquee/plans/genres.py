@@ -156,8 +156,6 @@ GROUP BY 1, 2
 """
 
 
-
-
 def vote_weighted_genre_rating(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: titles, plain mean rating, vote-weighted mean rating, total votes."""
     facts = per_genre(rated_titles(titles, ratings, ["genres"], required=("genres",)))
