@@ -135,8 +135,10 @@ def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int
     reaches ``threshold`` are kept.
     """
     sets = cut_lineage(minhash_signatures(known_for_sets(people), bands * rows))
+    # Band rows carry only ids; sets and signatures are joined back to the
+    # (far fewer) candidate pairs.
     banded = sets.select(
-        "nconst", "s", "sig",
+        "nconst",
         F.posexplode(F.array(*[
             F.xxhash64(*[F.col("sig")[band * rows + r] for r in range(rows)]) for band in range(bands)
         ])).alias("band", "bucket"),
@@ -145,30 +147,28 @@ def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int
     banded = cut_lineage(banded.join(sizes, ["band", "bucket"]))
     small = banded.where(F.col("bucket_size") <= max_bucket)
     right = small.select(F.col("band").alias("r_band"), F.col("bucket").alias("r_bucket"),
-                         F.col("nconst").alias("r_nconst"), F.col("s").alias("r_s"), F.col("sig").alias("r_sig"))
+                         F.col("nconst").alias("r_nconst"))
     candidates = small.join(
         right,
         (F.col("band") == F.col("r_band")) & (F.col("bucket") == F.col("r_bucket"))
         & (F.col("nconst") < F.col("r_nconst")),
-    ).select(F.col("nconst").alias("person_a"), F.col("r_nconst").alias("person_b"),
-             F.col("s").alias("sa"), F.col("r_s").alias("sb"), F.col("sig").alias("siga"),
-             F.col("r_sig").alias("sigb")).dropDuplicates(["person_a", "person_b"])
+    ).select(F.col("nconst").alias("person_a"), F.col("r_nconst").alias("person_b")).distinct()
+    # People in oversized buckets go to the exact join rather than all-pairs expansion.
+    crowded = banded.where(F.col("bucket_size") > max_bucket).select("nconst").distinct()
+    exact = exact_similar_pairs(sets.join(crowded, "nconst").select("nconst", "s", "n"), threshold)
+    pairs = candidates.unionByName(exact.select("person_a", "person_b")).distinct()
+    side_a = sets.select(F.col("nconst").alias("person_a"), F.col("s").alias("sa"), F.col("sig").alias("siga"))
+    side_b = sets.select(F.col("nconst").alias("person_b"), F.col("s").alias("sb"), F.col("sig").alias("sigb"))
+    joined = pairs.join(side_a, "person_a").join(side_b, "person_b")
     equal = F.aggregate(F.arrays_zip("siga", "sigb"), F.lit(0),
                         lambda acc, z: acc + F.when(z["siga"] == z["sigb"], 1).otherwise(0))
     shared = F.size(F.array_intersect("sa", "sb"))
-    verified = candidates.select(
+    scored = joined.select(
         "person_a", "person_b",
         (equal / F.lit(bands * rows)).alias("estimated_jaccard"),
         (shared / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
-    # People in oversized buckets go to the exact join rather than all-pairs expansion.
-    crowded = banded.where(F.col("bucket_size") > max_bucket).select("nconst").distinct()
-    crowded_sets = sets.join(crowded, "nconst")
-    exact = exact_similar_pairs(crowded_sets.select("nconst", "s", F.size("s").alias("n")), threshold)
-    exact = exact.join(sets.select(F.col("nconst").alias("person_a"), F.col("sig").alias("siga")), "person_a") \
-        .join(sets.select(F.col("nconst").alias("person_b"), F.col("sig").alias("sigb")), "person_b") \
-        .select("person_a", "person_b", (equal / F.lit(bands * rows)).alias("estimated_jaccard"), "jaccard")
-    return verified.unionByName(exact).dropDuplicates(["person_a", "person_b"])
+    )
+    return scored.where(F.col("jaccard") >= threshold)
 
 
 def similar_people_minhash_job(spark: SparkSession, root: str) -> DataFrame:
