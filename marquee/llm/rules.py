@@ -133,7 +133,7 @@ def ratio_level(ratio: Column) -> Column:
     return F.greatest(F.lit(1), F.least(F.lit(LEVELS), F.ceil(ratio * LEVELS))).cast("int")
 
 
-def choose_cutoffs(labelled: DataFrame, most_rejected: float = 0.005, risk: float = 0.05) -> DataFrame:
+def choose_cutoffs(labelled: DataFrame, most_rejected: float = 0.02, risk: float = 0.05) -> DataFrame:
     """One row for each stratum with the chosen level of each ratio, null where none is safe.
 
     ``labelled`` has the counts of ``text_counts`` and ``quality`` (1 is good).
