@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.text import read_documents
+from marquee.session import checkpoint_root
 
 SPACE = r"[ \t-\r]"
 STRATUM_STARTS = (200, 1000)
@@ -185,6 +186,7 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` holds ``doc_id`` and ``quality``.  The counts are written to the
     checkpoint folder once and serve both the choice of cutoffs and the verdicts.
     """
+    checkpoint_root(docs.sparkSession)
     counts = text_counts(docs).checkpoint()
     labelled = counts.join(labels.select("doc_id", "quality"), "doc_id")
     return apply_rules(counts, choose_cutoffs(labelled)).select("doc_id", *COUNTS, "base_failed", "kept")
@@ -192,7 +194,8 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_sound_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and others), columns unchanged, that the rules keep."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter("quality = 1"), "doc_id")
+    checkpoint_root(docs.sparkSession)
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
     cutoffs = choose_cutoffs(text_counts(labelled.select(F.struct("doc_id", "quality").alias("doc_id"), "text")).select("doc_id.quality", *COUNTS)).checkpoint()
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     return apply_rules(text_counts(rows), cutoffs).filter("kept").select("doc_id.*")
