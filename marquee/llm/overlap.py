@@ -7,9 +7,10 @@ set a point of small counts: the sum of the smaller coordinates of two points
 bounds the overlap of their sets from above and rules out most other
 candidates, before the rest are compared n-gram by n-gram.
 
-Equal sets are joined as one.  Sets that share a key are compared with a few
-of them first; only those still apart are compared with all others, so large
-groups of near copies never become all their pairs.
+Equal sets are joined as one.  Sets that share a key are compared with one or
+two of them first.  Where some are still apart, the points go into an R-tree,
+which finds the pairs left to compare, so large groups of near copies never
+become rows of all their pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from marquee.operators.graph import bipartite_components
 from marquee.session import checkpoint_root
 
 COORDINATES = 64
-ROUNDS = 2
+PAGE = 512
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +167,48 @@ def verify_pairs(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFra
     return near.join(side("a", "names"), "a").join(side("b", "names"), "b").mapInArrow(compare, "a long, b long")
 
 
+def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> DataFrame:
+    """Pairs (a, b) of ``points`` in one cluster, with different labels, whose counts allow enough overlap.
+
+    ``points`` has ``set_id``, ``label``, ``cluster``, ``size`` and ``point``.
+    Each cluster's points are the leaves of an R-tree: sorted by size, cut into
+    pages and described by the largest coordinates of each page.  Page pairs
+    whose largest coordinates rule out enough overlap are skipped; the others
+    are compared point by point within a task, so that no row is made for a
+    pair that the counts rule out.
+    """
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy("size", "set_id")) - 1
+    entry = F.struct("set_id", "label", "size", "point")
+    corner = F.array(*(F.max(F.get("point", F.lit(i))) for i in range(COORDINATES)))
+    pages = (
+        points.withColumn("page", F.floor(place / page_size))
+        .groupBy("cluster", "page")
+        .agg(F.collect_list(entry).alias("entries"), corner.alias("corner"), F.min("size").alias("least"), F.max("size").alias("most"))
+        .checkpoint()
+    )
+    one, other = (pages.select("cluster", *(F.col(name).alias(f"{side}_{name}") for name in pages.columns[1:])) for side in ("a", "b"))
+    bound = F.aggregate(F.zip_with("a_corner", "b_corner", lambda a, b: F.least(a, b)), F.lit(0), lambda total, least: total + least)
+    # Pages are in order of size, so b's smallest set is no smaller than a's.
+    fits = (100 * F.col("a_most") >= percent * F.col("b_least")) & ((100 + percent) * bound >= percent * (F.col("a_least") + F.col("b_least")))
+    met = one.join(other, "cluster").filter((F.col("a_page") <= F.col("b_page")) & fits).select("a_entries", "b_entries")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = []
+                for column in ("a_entries", "b_entries"):
+                    entries = batch.column(column)[row].values
+                    ids, labels, sizes = (entries.field(name).to_numpy() for name in ("set_id", "label", "size"))
+                    sides.append((ids, labels, sizes, entries.field("point").flatten().to_numpy().reshape(-1, COORDINATES)))
+                (a, a_label, a_size, a_point), (b, b_label, b_size, b_point) = sides
+                overlap = sum(np.minimum(a_point[:, i, None], b_point[None, :, i]) for i in range(COORDINATES))
+                near = (100 + percent) * overlap >= percent * (a_size[:, None] + b_size[None, :])
+                left, right = np.nonzero(near & (a_label[:, None] != b_label[None, :]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[left], b[right])), pa.array(np.maximum(a[left], b[right]))], names=["a", "b"])
+
+    return met.mapInArrow(compare, "a long, b long")
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``set_id`` and ``label``, equal for connected sets, of all sets linked to another one."""
     every = Window.partitionBy("key").orderBy("set_id")
@@ -189,24 +232,28 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     tried = shared.select(*ordered("set_id", "first")).distinct()
     links = verify_pairs(tried, contents, percent).checkpoint()
     labels = labelled(links)
-    for turn in range(1, ROUNDS + 1):
-        # Keys whose members are not all connected yet.
+    # Keys whose members are not all connected yet.
+    def apart(labels: DataFrame) -> DataFrame:
         rows = with_labels(members, labels, "set_id", "label")
         split = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("key")
-        rows = rows.join(split, "key").checkpoint()
-        if rows.isEmpty():
-            break
-        by_label = rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("hub"))
-        largest = by_label.groupBy("key").agg(F.max_by(F.struct("label", "hub"), F.struct("n", "label")).alias("most")).select("key", "most.*")
-        apart = rows.join(largest.withColumnRenamed("label", "most_label"), "key").filter("label != most_label")
-        if turn < ROUNDS:
-            pairs = apart.select(*ordered("set_id", "hub"))
-        else:
-            other = rows.select("key", F.col("set_id").alias("other"), F.col("label").alias("other_label"))
-            pairs = apart.join(other, "key").filter("label != other_label").select(*ordered("set_id", "other"))
-        links = links.union(verify_pairs(pairs.distinct(), contents, percent)).distinct().checkpoint()
-        labels = labelled(links)
-    return labels
+        return rows.join(split, "key").checkpoint()
+
+    rows = apart(labels)
+    if rows.isEmpty():
+        return labels
+    # Compare with one member of each key's largest part, drawn anew so that keys draw different ones.
+    by_label = rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", "key")).alias("hub"))
+    largest = by_label.groupBy("key").agg(F.max_by(F.struct(F.col("label").alias("most"), "hub"), F.struct("n", "label")).alias("part")).select("key", "part.*")
+    pairs = rows.join(largest, "key").filter("label != most").select(*ordered("set_id", "hub")).distinct()
+    links = links.union(verify_pairs(pairs, contents, percent)).distinct().checkpoint()
+    labels = labelled(links)
+    rows = apart(labels)
+    if rows.isEmpty():
+        return labels
+    clusters = bipartite_components(rows, "set_id", "key").withColumnRenamed("label", "cluster")
+    points = with_labels(clusters, labels, "set_id", "label").join(contents.select("set_id", "size", "point"), "set_id")
+    links = links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, percent)).distinct().checkpoint()
+    return labelled(links)
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -43,7 +43,7 @@ def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def window_groups(docs: DataFrame, width: int) -> DataFrame:
     """Rows of ``inner`` (name of the run that stands for them), ``doc_id`` and ``windows``, their packed names."""
-    inner_width = min(8, (width + 2) // 3)
+    inner_width = min(8, (width + 1) // 3)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -58,11 +58,11 @@ def window_groups(docs: DataFrame, width: int) -> DataFrame:
                 continue
             last = np.append((inner[1:] != inner[:-1]) | (owner[1:] != owner[:-1]), True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(inner[last].view(np.int64)), batch.column("doc_id").take(pa.array(owner[last])).cast(pa.int64()), packed(windows, np.flatnonzero(last) + 1)],
+                [pa.array((inner[last] >> np.uint64(32)).astype(np.uint32).view(np.int32)), batch.column("doc_id").take(pa.array(owner[last])).cast(pa.int64()), packed(windows, np.flatnonzero(last) + 1)],
                 names=["inner", "doc_id", "windows"],
             )
 
-    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(group, "inner long, doc_id long, windows binary")
+    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(group, "inner int, doc_id long, windows binary")
 
 
 def later_windows(groups: DataFrame) -> DataFrame:
