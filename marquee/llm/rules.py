@@ -22,10 +22,10 @@ STRATUM_STARTS = (200, 1000)
 LEVELS = 50
 # Ratios that rise as quality falls.
 RATIOS = {
-    "symbol_ratio": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeat_ratio": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "capital_ratio": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
+    "symbol_ratio": "n_symbols / greatest(word_chars, 1)",
+    "line_ratio": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_ratio": "n_repeat_words / greatest(n_words, 1)",
+    "capital_ratio": "n_capitals / greatest(word_chars, 1)",
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_capitals", "n_repeat_words")
 
@@ -145,7 +145,7 @@ def choose_cutoffs(labelled: DataFrame, most_rejected: float = 0.02, risk: float
     texts differ most, and of equals the highest.
     """
     tests = len(RATIOS) * LEVELS * (len(STRATUM_STARTS) + 1)
-    levels = F.array(*(F.struct(F.lit(name).alias("ratio"), ratio_level(ratio).alias("level")) for name, ratio in RATIOS.items()))
+    levels = F.array(*(F.struct(F.lit(name).alias("ratio"), ratio_level(F.expr(ratio)).alias("level")) for name, ratio in RATIOS.items()))
     counted = (
         labelled.filter(F.col("quality").isin(0, 1))
         .select(stratum().alias("stratum"), "quality", F.inline(levels))
@@ -176,7 +176,7 @@ def apply_rules(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
     joined = counts.withColumn("stratum", stratum()).join(F.broadcast(cutoffs), "stratum", "left")
     exceeded = F.lit(False)
     for name, ratio in RATIOS.items():
-        exceeded = exceeded | F.coalesce(ratio_level(ratio) > F.col(f"{name}_cutoff"), F.lit(False))
+        exceeded = exceeded | F.coalesce(ratio_level(F.expr(ratio)) > F.col(f"{name}_cutoff"), F.lit(False))
     return joined.withColumn("base_failed", fails_base_rules()).withColumn("kept", ~F.col("base_failed") & ~exceeded)
 
 
