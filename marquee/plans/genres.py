@@ -163,7 +163,7 @@ def vote_weighted_genre_rating(titles: DataFrame, ratings: DataFrame) -> DataFra
     return facts.groupBy("genre").agg(
         F.count(F.lit(1)).alias("titles"),
         F.avg(r).alias("plain_mean"),
-        (F.sum(r * F.col("num_votes")) / F.sum("num_votes")).alias("weighted_mean"),
+        F.try_divide(F.sum(r * F.col("num_votes")), F.sum("num_votes")).alias("weighted_mean"),
         F.sum("num_votes").cast("bigint").alias("total_votes"),
     )
 

@@ -45,8 +45,8 @@ def _rating_order() -> F.Column:
 def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
     """Merge typed updates (with dump_date and line_no) into a base table.
 
-    Returns the table's columns plus ``updated_on``: the winning dump date, or
-    null where the base row stands.
+    Returns the table's columns plus ``updated_on`` and ``updated_line``: the
+    winning dump date and line number, or null where the base row stands.
     """
     key = layout.key
     values = [c for c in layout.columns if c != key]
@@ -63,7 +63,9 @@ def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame
     # among themselves on the rating order.
     winner = F.max(F.struct("dump_date", "line_no", "_t0", "_t1", *values)).alias("_w")
     merged = candidates.groupBy(key).agg(winner)
-    return merged.select(key, *[F.col(f"_w.{c}").alias(c) for c in values], F.col("_w.dump_date").alias("updated_on"))
+    return merged.select(
+        key, *[F.col(f"_w.{c}").alias(c) for c in values], F.col("_w.dump_date").alias("updated_on"), F.col("_w.line_no").alias("updated_line")
+    )
 
 
 def catalogue_target(spark: SparkSession, root: str, table: str) -> str:
@@ -72,23 +74,25 @@ def catalogue_target(spark: SparkSession, root: str, table: str) -> str:
 
 
 def upsert_job(spark: SparkSession, root: str, layout: FileLayout, target: str | None = None) -> DataFrame:
-    """Validate the file's dump lines, quarantine the damaged ones, merge and write in place.
+    """Validate the file's dump lines, quarantine the damaged ones and merge the rest into the table.
 
-    The maintained table at ``target`` is the base once it exists (the
-    folder's own table before that), and the merge replaces it.  Updates
-    are re-applied by dump date and line number, so rerunning on the same
-    input writes the same table.
+    The current base table, the updates that earlier runs stored at ``target``
+    and those of this run are merged by dump date and line number, so neither
+    the order of runs nor a rerun changes the result, and new base rows appear.
+    Each run adds a version below ``target``; readers take the last complete
+    one, so a run that dies leaves the table as it was.
     """
     target = target or catalogue_target(spark, root, layout.table)
     lines = cat.dump_lines(spark, root)
     damaged = validate_dump_lines(lines.where(F.col("source_file") == layout.source_file))
     cat.write_table(damaged, output_path(spark, "quarantine", folder_tag(root), layout.table))
-    if cat.path_exists(spark, target):
-        base = spark.read.parquet(target).select(*layout.columns)
-    else:
-        base = cat.read_table(spark, root, layout.table)
-    merged = upsert(base, load_dump_file(lines, layout), layout)
-    return cat.write_table(merged, target)
+    updates = load_dump_file(lines, layout).select("dump_date", "line_no", *layout.columns)
+    stored = cat.read_last_version(spark, target)
+    if stored is not None:
+        dated = stored.where("updated_on IS NOT NULL").withColumnsRenamed({"updated_on": "dump_date", "updated_line": "line_no"})
+        updates = updates.unionByName(dated.select(*updates.columns))
+    merged = upsert(cat.read_table(spark, root, layout.table), updates, layout)
+    return cat.write_version(merged, target).drop("updated_line")
 
 
 def upsert_title_basics_job(spark: SparkSession, root: str) -> DataFrame:

@@ -167,7 +167,7 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
         "c.nulls",
         "c.empties",
         "c.nans",
-        (F.col("c.nulls") / F.col("total_rows")).alias("null_share"),
+        F.try_divide("c.nulls", "total_rows").alias("null_share"),
     )
 
 

@@ -1,26 +1,18 @@
 """People with similar known-for sets: an exact Jaccard join and a MinHash search.
 
-Exact join.  Two sets of sizes a and b have Jaccard similarity at least t
-exactly when they share at least o(a, b) = ceil(t (a + b) / (1 + t))
-elements.  Every set therefore emits, for each partner size b it could
-match, all its o(a, b)-element subsets as join keys; two sets meet on a key
-only if they share that many elements, so every pair the join produces is
-a true answer.  The work is bounded by the output (times the few subsets a
-pair can share), however popular a single title is: people who merely share
-the hot series never meet unless they also share enough other titles.
-
-MinHash search.  Signatures of ``bands * rows`` min-hashes are cut into
-bands; people whose band values agree become candidates, which are then
-verified exactly.  Buckets larger than ``max_bucket`` are not expanded into
-all their pairs; the people in them are passed to the exact join instead.
+Exact join.  Above a threshold of one third, matching sets of two or more
+ids share at least two.  Every set emits pairs of its first ids, enough of
+them to hold the two smallest that it can share with a match, and sets that
+emit the same pair are compared.  People who merely share one popular title
+never meet.
+
+MinHash search.  For each of several hash orders a set's first two ids are a
+key; people who agree on one become candidates, which are then verified
+exactly.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,60 +29,34 @@ def known_for_sets(people: DataFrame, min_size: int = 2) -> DataFrame:
     return sets.where(F.size("s") >= min_size).withColumn("n", F.size("s"))
 
 
-def _min_overlap(a: int, b: int, t: Fraction) -> int:
-    return math.ceil(t * (a + b) / (1 + t))
-
-
-def _partner_sizes(a: int, t: Fraction, min_size: int, max_size: int) -> list[int]:
-    low = max(min_size, math.ceil(t * a))
-    high = min(max_size, math.floor(a / t))
-    return list(range(low, high + 1))
-
-
-def _subset_keys(sizes: list[int], t: Fraction, min_size: int, max_size: int,
-                 max_keys: int = 100000) -> Column:
-    """Array of (partner size, subset) keys for each set, built from literal index lists."""
-    branches = None
-    for a in sizes:
-        keys = []
-        for b in _partner_sizes(a, t, min_size, max_size):
-            o = _min_overlap(a, b, t)
-            combos = list(combinations(range(a), o))
-            if len(combos) * len(keys or [1]) > max_keys:
-                raise ValueError(f"sets of {a} elements would emit too many keys; raise max_keys")
-            keys += [F.struct(F.lit(b).alias("b"), F.array(*[F.col("s")[i] for i in c]).alias("k")) for c in combos]
-        expr = F.array(*keys) if keys else F.array().cast("array<struct<b:int,k:array<string>>>")
-        branches = F.when(F.col("n") == a, expr) if branches is None else branches.when(F.col("n") == a, expr)
-    return branches
-
-
-def exact_similar_pairs(sets: DataFrame, threshold: float = 0.5, min_size: int = 2) -> DataFrame:
-    """All pairs with Jaccard >= threshold among (nconst, s, n) sets."""
-    t = Fraction(threshold).limit_denominator(10**6)
-    sizes = [r[0] for r in sets.select("n").distinct().collect()]
-    if not sizes:
-        return sets.sparkSession.createDataFrame([], "person_a string, person_b string, shared int, jaccard double")
-    max_size = max(sizes)
-    keyed = sets.select("nconst", "s", "n", F.explode(_subset_keys(sorted(sizes), t, min_size, max_size)).alias("key"))
-    keyed = keyed.select("nconst", "s", "n", F.col("key.b").alias("b"), F.col("key.k").alias("k"))
-    left = keyed.alias("l")
-    right = keyed.select(
-        F.col("nconst").alias("r_nconst"), F.col("s").alias("r_s"), F.col("n").alias("r_n"),
-        F.col("b").alias("r_b"), F.col("k").alias("r_k"),
-    )
-    cond = (
-        (F.col("l.n") == F.col("r_b")) & (F.col("l.b") == F.col("r_n"))
-        & (F.col("l.k") == F.col("r_k")) & (F.col("l.nconst") < F.col("r_nconst"))
+def _pair_keys(threshold: float) -> Column:
+    """All pairs among the first ids of each sorted set, enough to hold the two smallest shared ids.
+
+    A set of n ids shares at least threshold * n of them with any match, so
+    its two smallest shared ids are among the first n - ceil(threshold * n) + 2.
+    """
+    first = F.slice("s", 1, (F.col("n") - F.ceil(F.col("n") * threshold) + 2).cast("int"))
+    return F.flatten(
+        F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.struct(x.alias("x"), y.alias("y"))))
     )
-    pairs = left.join(right, cond).select(
-        F.col("l.nconst").alias("person_a"), F.col("r_nconst").alias("person_b"),
-        F.col("l.s").alias("sa"), F.col("r_s").alias("sb"),
-    ).dropDuplicates(["person_a", "person_b"])
+
+
+def exact_similar_pairs(sets: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs with Jaccard >= threshold among (nconst, s, n) sets of at least two ids.
+
+    Above a threshold of one third such sets share at least two ids, and the
+    pair of the smallest two is the join key.
+    """
+    if threshold <= 1 / 3:
+        raise ValueError("the threshold must be above one third")
+    keyed = sets.select("nconst", "s", F.explode(_pair_keys(threshold)).alias("k"))
+    right = keyed.select(F.col("nconst").alias("person_b"), F.col("s").alias("sb"), "k")
+    pairs = keyed.select(F.col("nconst").alias("person_a"), F.col("s").alias("sa"), "k").join(right, "k")
     shared = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    out = pairs.select("person_a", "person_b", shared.cast("int").alias("shared"),
-                       (shared / union).alias("jaccard"))
-    return out.where(F.col("jaccard") >= threshold)
+    out = pairs.where("person_a < person_b").select(
+        "person_a", "person_b", shared.cast("int").alias("shared"), (shared / F.size(F.array_union("sa", "sb"))).alias("jaccard")
+    )
+    return out.where(F.col("jaccard") >= threshold).dropDuplicates(["person_a", "person_b"])
 
 
 def similar_people_by_known_for(people: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -126,37 +92,24 @@ def minhash_signatures(sets: DataFrame, hashes: int) -> DataFrame:
     return sets.withColumn("sig", sig)
 
 
-def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int = 24, rows: int = 2,
-                           max_bucket: int = 1000) -> DataFrame:
+def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int = 24, hashes: int = 48) -> DataFrame:
     """Similar known-for sets found by MinHash banding, verified exactly.
 
-    Returns person_a < person_b, the signature estimate of their similarity
-    and the exact Jaccard similarity; only pairs whose exact similarity
-    reaches ``threshold`` are kept.
+    A band's key is the two ids that come first in that band's hash order, so
+    people who share one popular title only never meet.  Returns person_a <
+    person_b, the signature estimate of their similarity and the exact Jaccard
+    similarity; only pairs whose exact similarity reaches ``threshold`` are kept.
     """
-    sets = cut_lineage(minhash_signatures(known_for_sets(people), bands * rows))
+    sets = cut_lineage(minhash_signatures(known_for_sets(people), hashes))
+
+    def first_two(band: int) -> Column:
+        return F.xxhash64(F.slice(F.array_sort(F.transform("s", lambda x: F.xxhash64(x, F.lit(band)))), 1, 2))
+
     # Band rows carry only ids; sets and signatures are joined back to the
     # (far fewer) candidate pairs.
-    banded = sets.select(
-        "nconst",
-        F.posexplode(F.array(*[
-            F.xxhash64(*[F.col("sig")[band * rows + r] for r in range(rows)]) for band in range(bands)
-        ])).alias("band", "bucket"),
-    )
-    sizes = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("bucket_size"))
-    banded = cut_lineage(banded.join(sizes, ["band", "bucket"]))
-    small = banded.where(F.col("bucket_size") <= max_bucket)
-    right = small.select(F.col("band").alias("r_band"), F.col("bucket").alias("r_bucket"),
-                         F.col("nconst").alias("r_nconst"))
-    candidates = small.join(
-        right,
-        (F.col("band") == F.col("r_band")) & (F.col("bucket") == F.col("r_bucket"))
-        & (F.col("nconst") < F.col("r_nconst")),
-    ).select(F.col("nconst").alias("person_a"), F.col("r_nconst").alias("person_b")).distinct()
-    # People in oversized buckets go to the exact join rather than all-pairs expansion.
-    crowded = banded.where(F.col("bucket_size") > max_bucket).select("nconst").distinct()
-    exact = exact_similar_pairs(sets.join(crowded, "nconst").select("nconst", "s", "n"), threshold)
-    pairs = candidates.unionByName(exact.select("person_a", "person_b")).distinct()
+    banded = sets.select("nconst", F.posexplode(F.array(*[first_two(band) for band in range(bands)])).alias("band", "bucket"))
+    left, right = (banded.select(F.col("nconst").alias(name), "band", "bucket") for name in ("person_a", "person_b"))
+    pairs = left.join(right, ["band", "bucket"]).where("person_a < person_b").select("person_a", "person_b").distinct()
     side_a = sets.select(F.col("nconst").alias("person_a"), F.col("s").alias("sa"), F.col("sig").alias("siga"))
     side_b = sets.select(F.col("nconst").alias("person_b"), F.col("s").alias("sb"), F.col("sig").alias("sigb"))
     joined = pairs.join(side_a, "person_a").join(side_b, "person_b")
@@ -165,7 +118,7 @@ def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int
     shared = F.size(F.array_intersect("sa", "sb"))
     scored = joined.select(
         "person_a", "person_b",
-        (equal / F.lit(bands * rows)).alias("estimated_jaccard"),
+        (equal / F.lit(hashes)).alias("estimated_jaccard"),
         (shared / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
     )
     return scored.where(F.col("jaccard") >= threshold)

@@ -75,6 +75,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = current.rstrip("/").rsplit("/", 1)[0]
     else:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marquee-checkpoints"
+        if not sc.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,6 +8,8 @@ the columns a query selects are decoded (Parquet column pruning).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import CATALOGUE_SCHEMAS
@@ -73,3 +75,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     written = spark.read.parquet(path)
     return written.select(*df.columns)
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions below ``path``, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{path}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def read_last_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of a versioned table, or None if there is none."""
+    versions = _complete_versions(spark, path)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version below ``path`` and return it as read back.
+
+    Versions are named by time and never changed; old ones are the owner's to delete.
+    """
+    version = f"{path}/version-{time.time_ns():020d}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version).select(*df.columns)

@@ -118,7 +118,7 @@ def test_upsert_late_line_of_newer_dump_wins(spark):
         ("title.ratings.tsv", dt.date(2026, 10, 4), 3, late, "tt3\t3.0\t30"),
     ]
     updates = load_dump_file(spark.createDataFrame(rows, DUMP_LINES), TITLE_RATINGS_FILE)
-    got = rows_of(maintenance.upsert(base, updates, TITLE_RATINGS_FILE))
+    got = rows_of(maintenance.upsert(base, updates, TITLE_RATINGS_FILE).drop("updated_line"))
     assert got == [
         ("tt1", 7.0, 300, dt.date(2026, 10, 11)),
         ("tt2", 4.0, 50, None),
@@ -150,3 +150,24 @@ def test_export_round_trips_through_the_loader(spark, sf0001):
         last = layout.columns[-1]
         survives = table.where(F.col(last).isNull() | (F.size(last) > 0)) if layout.kinds[-1] == "list" else table
         assert rows_of(back) == rows_of(survives)
+
+
+def test_upserts_over_several_runs(spark, tmp_path):
+    """An older dump that arrives later loses, new base rows appear, and an unfinished version is ignored."""
+    from tests import fixtures as fx
+
+    root, target = str(tmp_path / "catalogue"), str(tmp_path / "maintained")
+    landed = dt.datetime(2026, 11, 20)
+
+    def run(ratings, day, line):
+        fx.ratings(spark, ratings).write.mode("overwrite").parquet(f"{root}/title_ratings.parquet")
+        rows = [("title.ratings.tsv", dt.date(2026, 11, day), 2, landed, line)]
+        spark.createDataFrame(rows, DUMP_LINES).write.mode("overwrite").parquet(f"{root}/dump_lines.parquet")
+        merged = maintenance.upsert_job(spark, root, TITLE_RATINGS_FILE, target)
+        return {r["tconst"]: (round(r["average_rating"], 1), r["num_votes"]) for r in merged.collect()}
+
+    assert run([("tt0000001", 5.0, 10)], 15, "tt0000001\t7.5\t200") == {"tt0000001": (7.5, 200)}
+    # A version without its success mark, as a run that died would leave it.
+    fx.ratings(spark, []).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version-9")
+    later = run([("tt0000001", 5.0, 10), ("tt0000002", 6.0, 20)], 8, "tt0000001\t6.5\t100")
+    assert later == {"tt0000001": (7.5, 200), "tt0000002": (6.0, 20)}

@@ -143,10 +143,15 @@ def test_minhash_finds_most_exact_pairs(spark, which):
     assert all(0.0 <= r["estimated_jaccard"] <= 1.0 for r in found)
 
 
-def test_minhash_crowded_buckets_go_to_the_exact_join(spark, sf0001):
-    from marquee.sources import catalogue as cat
+def test_long_known_for_lists_match_brute_force(spark):
+    from tests import fixtures as fx
 
-    people_df = cat.name_basics(spark, sf0001)
-    exact = rows_of(similarity.similar_people_by_known_for(people_df).select("person_a", "person_b", "jaccard"))
-    crowded = similarity.similar_people_minhash(people_df, max_bucket=1)
-    assert rows_of(crowded.select("person_a", "person_b", "jaccard")) == exact
+    # Made-up people: a list of fifty titles, near copies of it and short lists of its titles.
+    long = [f"tt{i:03d}" for i in range(50)]
+    sets = {"a": long, "b": long[10:], "c": long[:25], "d": long[:24], "e": [*long[20:45], "x"], "f": long[:2], "g": long[:3]}
+    rows = [(p, p.upper(), None, None, None, ",".join(s)) for p, s in sets.items()]
+    got = {tuple(r)[:2] for r in similarity.similar_people_by_known_for(fx.people(spark, rows)).collect()}
+    expected = {
+        (a, b) for a, b in combinations(sorted(sets), 2) if 2 * len(set(sets[a]) & set(sets[b])) >= len(set(sets[a]) | set(sets[b]))
+    }
+    assert got == expected and ("a", "b") in got
