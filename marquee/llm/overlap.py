@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from marquee.llm.repeats import packed
 from marquee.llm.text import byte_texts, mix, name_windows, read_documents, text_blocks, word_hashes
-from marquee.operators.graph import bipartite_components
 from marquee.session import checkpoint_root
 
 COORDINATES = 64
@@ -70,7 +69,8 @@ def group_keys(names: np.ndarray, size_class: int, difference: int) -> np.ndarra
         group = ((mix(names ^ seed) >> np.uint64(33)) * np.uint64(groups)) >> np.uint64(31)
         content = np.zeros(groups, dtype=np.uint64)
         np.add.at(content, group.astype(np.int64), mix(names + seed))
-        return mix(content + mix(np.arange(groups, dtype=np.uint64) + (seed << np.uint64(32))))
+        # 48 bits travel lighter; a chance match only adds a candidate.
+        return mix(content + mix(np.arange(groups, dtype=np.uint64) + (seed << np.uint64(32)))) >> np.uint64(16)
 
 
 def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -209,6 +209,23 @@ def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> D
     return met.mapInArrow(compare, "a long, b long")
 
 
+def connected(links: DataFrame) -> DataFrame:
+    """``set_id`` and ``label``, the least set that links (a, b) lead to, of every linked set.
+
+    Each round hands labels to neighbours and then replaces every label by its
+    own label, so they travel in steps that double.  Rounds are checkpointed.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("set_id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    while True:
+        near = both.join(labels.withColumnRenamed("set_id", "b"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("label").alias("near"))
+        own = labels.select(F.col("set_id").alias("label"), F.col("label").alias("own"))
+        moved = labels.join(near, "set_id").join(own, "label").select("set_id", F.least("near", "own").alias("label"), (F.least("near", "own") < F.col("label")).alias("moved")).checkpoint()
+        labels = moved.select("set_id", "label")
+        if moved.filter("moved").isEmpty():
+            return labels
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``set_id`` and ``label``, equal for connected sets, of all sets linked to another one."""
     every = Window.partitionBy("key").orderBy("set_id")
@@ -221,17 +238,13 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     def ordered(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    def labelled(links: DataFrame) -> DataFrame:
-        ends = links.select(F.col("a").alias("set_id"), F.col("a").alias("hub")).union(links.select(F.col("b").alias("set_id"), F.col("a").alias("hub")))
-        return bipartite_components(ends, "set_id", "hub")
-
     def with_labels(rows: DataFrame, labels: DataFrame, column: str, to: str) -> DataFrame:
         own = labels.select(F.col("set_id").alias(column), F.col("label").alias("found"))
         return rows.join(own, column, "left").withColumn(to, F.coalesce("found", column)).drop("found")
 
     tried = shared.select(*ordered("set_id", "first")).distinct()
     links = verify_pairs(tried, contents, percent).checkpoint()
-    labels = labelled(links)
+    labels = connected(links)
     # Keys whose members are not all connected yet.
     def apart(labels: DataFrame) -> DataFrame:
         rows = with_labels(members, labels, "set_id", "label")
@@ -246,14 +259,15 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     largest = by_label.groupBy("key").agg(F.max_by(F.struct(F.col("label").alias("most"), "hub"), F.struct("n", "label")).alias("part")).select("key", "part.*")
     pairs = rows.join(largest, "key").filter("label != most").select(*ordered("set_id", "hub")).distinct()
     links = links.union(verify_pairs(pairs, contents, percent)).distinct().checkpoint()
-    labels = labelled(links)
+    labels = connected(links)
     rows = apart(labels)
     if rows.isEmpty():
         return labels
-    clusters = bipartite_components(rows, "set_id", "key").withColumnRenamed("label", "cluster")
+    star = rows.select(F.col("set_id").alias("a"), F.first("set_id").over(every).alias("b"))
+    clusters = connected(star).withColumnRenamed("label", "cluster")
     points = with_labels(clusters, labels, "set_id", "label").join(contents.select("set_id", "size", "point"), "set_id")
     links = links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, percent)).distinct().checkpoint()
-    return labelled(links)
+    return connected(links)
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -268,7 +282,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     checkpoint_root(docs.sparkSession)
     signed = sign_documents(docs, width, percent).checkpoint()
-    sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")).checkpoint()
+    # Only the step that spreads the keys reads them from here, so they are not stored again.
+    sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     labels = link_sets(docs, sets, width, percent)
     known = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     components = known.groupBy("label").agg(F.min("doc_id").alias("component_id"))
