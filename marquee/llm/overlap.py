@@ -22,9 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.repeats import packed
-from marquee.llm.text import byte_texts, mix, name_windows, read_documents, text_blocks, word_hashes
-from marquee.session import checkpoint_root
+from marquee.llm.text import byte_texts, mix, name_windows, read_documents, stored, text_blocks, word_hashes
 
 COORDINATES = 64
 PAGE = 512
@@ -73,6 +71,11 @@ def group_keys(names: np.ndarray, size_class: int, difference: int) -> np.ndarra
         return mix(content + mix(np.arange(groups, dtype=np.uint64) + (seed << np.uint64(32)))) >> np.uint64(16)
 
 
+def set_name(names: np.ndarray) -> int:
+    """One 64-bit name for a whole set of n-grams."""
+    return int(mix(np.add.reduce(mix(names), keepdims=True) + np.uint64(len(names))).view(np.int64)[0])
+
+
 def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and packed ``keys`` of each row."""
 
@@ -88,7 +91,7 @@ def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     set_ids.append(None)
                     keys.append(np.empty(0, np.uint64))
                     continue
-                set_ids.append(int(mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(size)).view(np.int64)[0]))
+                set_ids.append(set_name(own))
                 at = int(np.searchsorted(starts, size, side="right")) - 1
                 keys.append(np.concatenate([group_keys(own, i, int(differences[i])) for i in (at - 1, at) if i >= 0]))
             yield pa.RecordBatch.from_arrays(
@@ -118,7 +121,10 @@ def key_rows(sets: DataFrame) -> DataFrame:
 
 
 def set_contents(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """``set_id``, ``size``, ``point`` (group counts) and packed ``names`` of the sets of ``chosen`` (doc_id, set_id)."""
+    """``set_id``, ``size``, ``point`` (group counts) and ``text`` of the sets of ``chosen`` (doc_id, set_id).
+
+    Texts stand for their n-grams here, because they compress far better.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -126,26 +132,21 @@ def set_contents(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
             owner = np.repeat(np.arange(len(sizes)), sizes)
             group = (names % np.uint64(COORDINATES)).astype(np.int64)
             points = np.bincount(owner * COORDINATES + group, minlength=len(sizes) * COORDINATES).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("set_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.ListArray.from_arrays(np.arange(0, len(points) + 1, COORDINATES, dtype=np.int32), pa.array(points)),
-                    packed(names, np.cumsum(sizes)),
-                ],
-                names=["set_id", "size", "point", "names"],
-            )
+            point = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, COORDINATES, dtype=np.int32), pa.array(points))
+            # A repeated id may bring another text along; only the one that was signed has this set.
+            own = [len(part) > 0 and set_name(part) == set_id for part, set_id in zip(np.split(names, np.cumsum(sizes)[:-1]), batch.column("set_id").to_pylist())]
+            rows = pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sizes, pa.int64()), point, batch.column("text")], names=["set_id", "size", "point", "text"])
+            yield rows.filter(pa.array(own, pa.bool_()))
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("set_id", "text")
-    # A repeated id may bring another text along; only the one that was signed has this set.
-    return texts.mapInArrow(describe, "set_id long, size long, point array<int>, names binary").dropDuplicates(["set_id"])
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id", "set_id", "text"])
+    return texts.select("set_id", "text").mapInArrow(describe, "set_id long, size long, point array<int>, text string")
 
 
 def similar_enough(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (F.col("a_size") + F.col("b_size") - overlap)
 
 
-def verify_pairs(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def verify_pairs(pairs: DataFrame, contents: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose sets are similar enough."""
 
     def side(name: str, *columns: str) -> DataFrame:
@@ -155,16 +156,21 @@ def verify_pairs(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFra
     near = pairs.join(side("a", "size", "point"), "a").join(side("b", "size", "point"), "b").filter(similar_enough(bound, percent)).select("a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column("a_names"), batch.column("b_names")
+        for batch in text_blocks(batches, "b_text"):
+            # Many pairs have the same first text, which is read once.
+            first = batch.column("a_text").dictionary_encode()
+            sides = []
+            for texts in (first.dictionary, batch.column("b_text")):
+                names, sizes = text_sets(texts.cast(pa.binary()).to_pylist(), width)
+                sides.append(np.split(names, np.cumsum(sizes)[:-1]))
             keep = []
-            for one, other in zip(left, right):
-                one, other = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+            for one, other in zip(first.indices.to_pylist(), sides[1]):
+                one = sides[0][one]
                 overlap = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * overlap >= percent * (len(one) + len(other) - overlap))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return near.join(side("a", "names"), "a").join(side("b", "names"), "b").mapInArrow(compare, "a long, b long")
+    return near.join(side("a", "text"), "a").join(side("b", "text"), "b").mapInArrow(compare, "a long, b long")
 
 
 def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> DataFrame:
@@ -184,8 +190,8 @@ def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> D
         points.withColumn("page", F.floor(place / page_size))
         .groupBy("cluster", "page")
         .agg(F.collect_list(entry).alias("entries"), corner.alias("corner"), F.min("size").alias("least"), F.max("size").alias("most"))
-        .checkpoint()
     )
+    pages = stored(pages, "pages")
     one, other = (pages.select("cluster", *(F.col(name).alias(f"{side}_{name}") for name in pages.columns[1:])) for side in ("a", "b"))
     bound = F.aggregate(F.zip_with("a_corner", "b_corner", lambda a, b: F.least(a, b)), F.lit(0), lambda total, least: total + least)
     # Pages are in order of size, so b's smallest set is no smaller than a's.
@@ -213,14 +219,15 @@ def connected(links: DataFrame) -> DataFrame:
     """``set_id`` and ``label``, the least set that links (a, b) lead to, of every linked set.
 
     Each round hands labels to neighbours and then replaces every label by its
-    own label, so they travel in steps that double.  Rounds are checkpointed.
+    own label, so they travel in steps that double.  Each round is stored.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("set_id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("set_id")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("set_id", "b"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("label").alias("near"))
         own = labels.select(F.col("set_id").alias("label"), F.col("label").alias("own"))
-        moved = labels.join(near, "set_id").join(own, "label").select("set_id", F.least("near", "own").alias("label"), (F.least("near", "own") < F.col("label")).alias("moved")).checkpoint()
+        moved = labels.join(near, "set_id").join(own, "label").select("set_id", F.least("near", "own").alias("label"), (F.least("near", "own") < F.col("label")).alias("moved"))
+        moved = stored(moved, "labels")
         labels = moved.select("set_id", "label")
         if moved.filter("moved").isEmpty():
             return labels
@@ -230,10 +237,11 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     """``set_id`` and ``label``, equal for connected sets, of all sets linked to another one."""
     every = Window.partitionBy("key").orderBy("set_id")
     # The first set of a key stands for it; keys with no second set drop out.
-    shared = key_rows(sets).withColumn("first", F.first("set_id").over(every)).filter("set_id != first").distinct().checkpoint()
+    shared = key_rows(sets).withColumn("first", F.first("set_id").over(every)).filter("set_id != first").distinct()
+    shared = stored(shared, "shared-keys")
     members = shared.select("key", "set_id").union(shared.select("key", F.col("first").alias("set_id")).distinct())
     chosen = sets.select("doc_id", "set_id").join(members.select("set_id").distinct(), "set_id")
-    contents = set_contents(docs, chosen, width).checkpoint()
+    contents = stored(set_contents(docs, chosen, width), "contents")
 
     def ordered(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -243,13 +251,13 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
         return rows.join(own, column, "left").withColumn(to, F.coalesce("found", column)).drop("found")
 
     tried = shared.select(*ordered("set_id", "first")).distinct()
-    links = verify_pairs(tried, contents, percent).checkpoint()
+    links = stored(verify_pairs(tried, contents, width, percent), "links")
     labels = connected(links)
     # Keys whose members are not all connected yet.
     def apart(labels: DataFrame) -> DataFrame:
         rows = with_labels(members, labels, "set_id", "label")
         split = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("key")
-        return rows.join(split, "key").checkpoint()
+        return stored(rows.join(split, "key"), "apart")
 
     rows = apart(labels)
     if rows.isEmpty():
@@ -258,7 +266,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     by_label = rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", "key")).alias("hub"))
     largest = by_label.groupBy("key").agg(F.max_by(F.struct(F.col("label").alias("most"), "hub"), F.struct("n", "label")).alias("part")).select("key", "part.*")
     pairs = rows.join(largest, "key").filter("label != most").select(*ordered("set_id", "hub")).distinct()
-    links = links.union(verify_pairs(pairs, contents, percent)).distinct().checkpoint()
+    links = stored(links.union(verify_pairs(pairs, contents, width, percent)).distinct(), "links")
     labels = connected(links)
     rows = apart(labels)
     if rows.isEmpty():
@@ -266,8 +274,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     star = rows.select(F.col("set_id").alias("a"), F.first("set_id").over(every).alias("b"))
     clusters = connected(star).withColumnRenamed("label", "cluster")
     points = with_labels(clusters, labels, "set_id", "label").join(contents.select("set_id", "size", "point"), "set_id")
-    links = links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, percent)).distinct().checkpoint()
-    return connected(links)
+    return connected(links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, width, percent)))
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -280,8 +287,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Rows with
     the same id are judged each; null ids never name a component of others.
     """
-    checkpoint_root(docs.sparkSession)
-    signed = sign_documents(docs, width, percent).checkpoint()
+    signed = stored(sign_documents(docs, width, percent), "signed")
     # Only the step that spreads the keys reads them from here, so they are not stored again.
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     labels = link_sets(docs, sets, width, percent)

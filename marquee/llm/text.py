@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import scratch_path
+
 BLOCK_BYTES = 4 << 20
 
 
@@ -23,6 +25,16 @@ def read_documents(spark: SparkSession, folder: str, table: str = "documents") -
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new table in the shared checkpoint folder, and read from there.
+
+    Like a checkpoint, but compressed by column and with sizes that the planner knows.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """CRC-32 of an id written as text, modulo ``divisor``; a stable way to split rows into folds.
 
