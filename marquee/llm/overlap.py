@@ -262,10 +262,11 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     rows = apart(labels)
     if rows.isEmpty():
         return labels
-    # Compare with one member of each key's largest part, drawn anew so that keys draw different ones.
-    by_label = rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", "key")).alias("hub"))
-    largest = by_label.groupBy("key").agg(F.max_by(F.struct(F.col("label").alias("most"), "hub"), F.struct("n", "label")).alias("part")).select("key", "part.*")
-    pairs = rows.join(largest, "key").filter("label != most").select(*ordered("set_id", "hub")).distinct()
+    # Compare with each key's most central member: the original of many near copies shares the most keys with them.
+    crowds = rows.groupBy("key").agg(F.count("*").alias("n"))
+    weights = rows.join(crowds, "key").groupBy("set_id").agg(F.sum("n").alias("weight"))
+    centres = rows.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", F.col("set_id").alias("hub"), F.col("label").alias("hub_label"))).alias("centre")).select("key", "centre.*")
+    pairs = rows.join(centres, "key").filter("label != hub_label").select(*ordered("set_id", "hub")).distinct()
     links = stored(links.union(verify_pairs(pairs, contents, width, percent)).distinct(), "links")
     labels = connected(links)
     rows = apart(labels)
