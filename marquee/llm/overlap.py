@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word n-grams overlap strongly (exact Jaccard join).
 
 N-grams are hashed into groups.  Two sets that differ in at most d n-grams
-agree fully on at least one of d + 1 groups, so sharing a group's content is a
+agree fully on at least one of any d + 1 groups, so sharing a group's content is a
 search key that misses no pair.  The numbers of n-grams in each group make a
 set a point of small counts: the sum of the smaller coordinates of two points
 bounds the overlap of their sets from above and rules out most other
@@ -15,6 +15,7 @@ become rows of all their pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.text import byte_texts, mix, name_windows, read_documents, stored, text_blocks, word_hashes
 
-COORDINATES = 64
+COORDINATES = 192
 PAGE = 512
 
 
@@ -59,16 +60,24 @@ def text_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return names[fresh], np.bincount(owner[fresh], minlength=len(texts))
 
 
-def group_keys(names: np.ndarray, size_class: int, difference: int) -> np.ndarray:
-    """One key for the content of each of ``difference + 1`` groups of n-grams."""
-    groups = difference + 1
+def group_keys(names: np.ndarray, size_class: int, least: int, difference: int) -> np.ndarray:
+    """Keys for the contents of groups of n-grams; sets that differ in up to ``difference`` n-grams share one.
+
+    Empty groups are alike in many sets.  There are some more groups than
+    ``difference + 1``, enough for sets of ``least`` n-grams or more to nearly
+    always fill over ``difference`` of them.  One of these is then the same in
+    any set that is close enough, and the empty ones need no key.
+    """
+    groups = difference + 1 + math.ceil(3 * difference * math.exp(-least / (difference + 1)))
     seed = np.uint64(size_class * 0x1000193 + 1)
     with np.errstate(over="ignore"):
-        group = ((mix(names ^ seed) >> np.uint64(33)) * np.uint64(groups)) >> np.uint64(31)
+        group = (((mix(names ^ seed) >> np.uint64(33)) * np.uint64(groups)) >> np.uint64(31)).astype(np.int64)
         content = np.zeros(groups, dtype=np.uint64)
-        np.add.at(content, group.astype(np.int64), mix(names + seed))
+        np.add.at(content, group, mix(names + seed))
         # 48 bits travel lighter; a chance match only adds a candidate.
-        return mix(content + mix(np.arange(groups, dtype=np.uint64) + (seed << np.uint64(32)))) >> np.uint64(16)
+        keys = mix(content + mix(np.arange(groups, dtype=np.uint64) + (seed << np.uint64(32)))) >> np.uint64(16)
+    filled = np.bincount(group, minlength=groups) > 0
+    return keys[filled] if filled.sum() > difference else keys
 
 
 def set_name(names: np.ndarray) -> int:
@@ -93,7 +102,7 @@ def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     continue
                 set_ids.append(set_name(own))
                 at = int(np.searchsorted(starts, size, side="right")) - 1
-                keys.append(np.concatenate([group_keys(own, i, int(differences[i])) for i in (at - 1, at) if i >= 0]))
+                keys.append(np.concatenate([group_keys(own, i, int(starts[i]), int(differences[i])) for i in (at - 1, at) if i >= 0]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array([own.tobytes() for own in keys], pa.binary())],
                 names=["doc_id", "n_shingles", "set_id", "keys"],
