@@ -6,6 +6,8 @@ on each executor, so their shuffles carry sketches rather than rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +48,18 @@ FROM e JOIN g USING (tconst) GROUP BY genre
 """
 
 
-def approx_top_known_for_titles(people: DataFrame, support: float = 0.01, candidates: int = 200,
-                                tracked: int = 10000) -> DataFrame:
+def approx_top_known_for_titles(people: DataFrame, support: float = 0.01) -> DataFrame:
     """Title ids named in at least about ``support`` of all known-for elements.
 
     ``approx_top_k`` keeps a frequent-items sketch per partition and merges
-    them; with ``tracked`` counters the count error stays far below a tenth
-    of a percent of all elements.  Ids are reported when their estimate
+    them; with a hundred counters for each id that can reach the support, the
+    count error stays far below it.  Ids are reported when their estimate
     reaches three quarters of the support, halfway between the share that
     must be reported and the half share that must not.
     """
+    # No more ids than this can hold three quarters of the support each.
+    candidates = math.ceil(4 / (3 * support)) + 1
+    tracked = 100 * candidates
     elements = people.select(F.explode("known_for_titles").alias("tconst"))
     summary = elements.agg(
         F.count(F.lit(1)).alias("n"),

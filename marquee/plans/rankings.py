@@ -25,16 +25,14 @@ def weighted_rating_top_movies(titles: DataFrame, ratings: DataFrame, m: int = 2
     """The ``k`` best movies by vote-weighted rating, thinly voted ones pulled toward the mean.
 
     ``weighted = v / (v + m) * R + m / (v + m) * C`` with C the mean rating of
-    all candidate movies; only movies with at least ``m`` votes rank.  C is
-    one number, computed by a global aggregate before the ranking.
+    all candidate movies; only movies with at least ``m`` votes rank.  C is a
+    scalar subquery of the same plan, so both share the joined movies' shuffles.
     """
     movies = rated_titles(titles, ratings, ["primary_title"], where=F.col("title_type") == "movie")
-    mean = movies.agg(F.avg(F.col("average_rating").cast("double"))).first()[0]
-    if mean is None:
-        mean = 0.0
+    mean = movies.agg(F.avg(F.col("average_rating").cast("double"))).scalar()
     v = F.col("num_votes").cast("double")
     r = F.col("average_rating").cast("double")
-    weighted = v / (v + m) * r + F.lit(float(m)) / (v + m) * F.lit(mean)
+    weighted = v / (v + m) * r + F.lit(float(m)) / (v + m) * mean
     ranked = movies.where(F.col("num_votes") >= m).withColumn("weighted", weighted)
     top = top_k(ranked, [F.desc("weighted"), F.asc("tconst")], k)
     return top.select(F.col("place").cast("int"), "tconst", F.col("primary_title").alias("title"), "weighted",

@@ -63,3 +63,9 @@ def test_title_clusters_cover_every_title(spark, sf0001):
     titles = cat.title_basics(spark, sf0001).select("tconst").distinct().count()
     assert clusters.count() == titles
     assert clusters.select("cluster").distinct().count() > 1
+
+
+def test_every_frequent_known_for_title_is_reported(spark):
+    rows = [([f"tt{i % 500}"],) for i in range(5000)]
+    people = spark.createDataFrame(rows, "known_for_titles array<string>")
+    assert approx.approx_top_known_for_titles(people, support=0.002).count() == 500
