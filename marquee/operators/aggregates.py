@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_lookup
+
 
 def grouped_stats(df: DataFrame, key: str | list[str], value: str) -> DataFrame:
     """Mean (as a 32-bit float), minimum and maximum of ``value`` per key."""
@@ -49,7 +51,7 @@ def count_list_matches(
     ``keys`` is reduced to distinct values first, so repeated key rows never
     inflate a count, while repeated list elements count each time.
     """
-    distinct_keys = keys.select(F.col(key_column).alias("_key")).distinct()
+    distinct_keys = keys.select(F.col(key_column).alias("_element")).distinct().withColumn("_found", F.lit(True))
     exploded = people.select(*group, F.explode_outer(F.col(list_column)).alias("_element"))
-    matched = exploded.join(distinct_keys, exploded["_element"] == distinct_keys["_key"], "left")
-    return matched.groupBy(*group).agg(F.count("_key").cast("int").alias(alias))
+    matched = join_lookup(exploded, distinct_keys, "_element", "left")
+    return matched.groupBy(*group).agg(F.count("_found").cast("int").alias(alias))

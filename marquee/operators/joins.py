@@ -2,8 +2,8 @@
 
 No join hints are given: the planner picks broadcast or sort-merge from
 statistics, and adaptive execution re-plans at runtime from the real shuffle
-sizes (turning a small side into a broadcast, splitting skewed partitions such
-as the one holding the hot known-for title).
+sizes.  It turns a small side into a broadcast and splits skewed partitions,
+such as the one holding the hot known-for title; see ``join_lookup``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,17 @@ def semi_join_rated_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     return titles.join(ratings.select("tconst"), "tconst", "left_semi")
 
 
+def join_lookup(entries: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``entries``, in which one key may be very frequent, to a table reduced to few rows per key.
+
+    Adaptive execution splits a skewed partition only if both sides come
+    straight from a shuffle made for the join.  A table deduplicated or
+    aggregated by the key already lies in place and is joined without one, so
+    it is dealt out by another hash first.
+    """
+    return entries.join(lookup.repartition(F.xxhash64(key)), key, how)
+
+
 def join_known_for_titles(
     people: DataFrame, titles: DataFrame, keep: tuple[str, ...] = ("nconst", "primary_name")
 ) -> DataFrame:

@@ -147,15 +147,16 @@ def dump_arrival_report(lines: DataFrame, late_after_days: int = 7) -> DataFrame
     """Per dump and file: deliveries, distinct and repeated lines, damage and lateness.
 
     A line is late when its first delivery lands on or after the next dump's
-    date (``late_after_days`` after its own).
+    date (``late_after_days`` after its own), which starts at midnight UTC.
+    Files without a known layout are reported too, with no damaged lines.
     """
     per_line = lines.groupBy(*LINE_KEY, "line").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    classified = classify_lines(per_line)
-    late = F.col("first_landed_at") >= F.date_add("dump_date", late_after_days).cast("timestamp")
+    classified = classify_lines(per_line, keep_unknown=True)
+    late = F.unix_seconds("first_landed_at") >= (F.unix_date("dump_date") + late_after_days) * 86400
     return classified.groupBy("dump_date", "source_file").agg(
         F.sum("deliveries").alias("deliveries"),
         F.count(F.lit(1)).alias("distinct_lines"),

@@ -2,8 +2,8 @@
 
 Known-for lists name one very popular series in about a tenth of all lists.
 Counting jobs first reduce to distinct (person, title) pairs and count with
-partial aggregation; joins against the title table on that hot id rely on
-adaptive execution to split the skewed partition.
+partial aggregation; joins against the title table go through ``join_lookup``,
+which lets adaptive execution split the partition of that hot id.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.facts import distinct_titles
 from marquee.functions.ratings import best_rating_per_title
 from marquee.functions.text import fold_text, normalize_text, words
+from marquee.operators.joins import join_lookup
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.sources import catalogue as cat
 
@@ -80,9 +81,7 @@ def duplicate_title_candidates(titles: DataFrame) -> DataFrame:
     """Distinct titles sharing a normalized title, exact type and start year."""
     rows = distinct_titles(titles, ["primary_title", "title_type", "start_year"],
                            required=("primary_title", "title_type", "start_year"))
-    spellings = rows.select("primary_title").distinct().withColumn("normal_title", normalize_text("primary_title"))
-    keyed = rows.join(spellings, "primary_title")
-    groups = keyed.groupBy("normal_title", "title_type", "start_year").agg(
+    groups = rows.withColumn("normal_title", normalize_text("primary_title")).groupBy("normal_title", "title_type", "start_year").agg(
         F.count(F.lit(1)).alias("titles"), F.array_sort(F.collect_list("tconst")).alias("tconsts")
     )
     return groups.where(F.col("titles") >= 2)
@@ -134,7 +133,7 @@ def age_at_known_for_titles(titles: DataFrame, people: DataFrame, max_age: int =
         "nconst", "birth_year", "primary_profession", F.explode(F.array_distinct("known_for_titles")).alias("tconst")
     )
     years = distinct_titles(titles, ["start_year"], required=("start_year",))
-    aged = pairs.join(years, "tconst").withColumn("age", F.col("start_year") - F.col("birth_year"))
+    aged = join_lookup(pairs, years, "tconst").withColumn("age", F.col("start_year") - F.col("birth_year"))
     aged = aged.where(F.col("age").between(0, max_age))
     per_prof = aged.select("nconst", "age", F.explode(F.array_distinct("primary_profession")).alias("profession"))
     per_person = per_prof.groupBy("profession", "nconst").agg(
@@ -230,7 +229,7 @@ def known_for_title_details(titles: DataFrame, people: DataFrame) -> DataFrame:
     ).distinct()
     entries = persons.select("nconst", "primary_name", F.posexplode("known_for_titles").alias("pos", "tconst"))
     details = titles.select("tconst", "title_type", "start_year", "primary_title").dropDuplicates(["tconst"])
-    return entries.join(details, "tconst", "left").select(
+    return join_lookup(entries, details, "tconst", "left").select(
         "nconst", "primary_name", (F.col("pos") + 1).cast("int").alias("list_pos"), "tconst",
         "title_type", "start_year", "primary_title",
     )
@@ -254,7 +253,7 @@ def person_career_span(titles: DataFrame, people: DataFrame) -> DataFrame:
     """First and last start year among the existing titles a person is known for."""
     pairs = known_for_pairs(people)
     years = distinct_titles(titles, ["start_year"], required=("start_year",))
-    spans = pairs.join(years, "tconst").groupBy("nconst").agg(
+    spans = join_lookup(pairs, years, "tconst").groupBy("nconst").agg(
         F.count(F.lit(1)).alias("titles"), F.min("start_year").alias("first_year"),
         F.max("start_year").alias("last_year"),
     )
@@ -280,7 +279,7 @@ def genre_top_people(titles: DataFrame, people: DataFrame, k: int = 10) -> DataF
     title_genres = titles.select("tconst", "genres").dropDuplicates(["tconst"]).select(
         "tconst", F.explode(F.array_distinct("genres")).alias("genre")
     )
-    counts = pairs.join(title_genres, "tconst").groupBy("genre", "nconst").agg(F.count(F.lit(1)).alias("titles"))
+    counts = join_lookup(pairs, title_genres, "tconst").groupBy("genre", "nconst").agg(F.count(F.lit(1)).alias("titles"))
     top = top_k_per_group(counts, ["genre"], [F.desc("titles"), F.asc("nconst")], k)
     names = people.select("nconst", F.col("primary_name").alias("name")).dropDuplicates(["nconst"])
     return top.join(names, "nconst", "left").select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.facts import distinct_titles
+from marquee.operators.joins import join_lookup
 from marquee.schemas import CATALOGUE_SCHEMAS
 from marquee.sources import catalogue as cat
 
@@ -278,7 +279,7 @@ def people_without_known_titles(titles: DataFrame, people: DataFrame) -> DataFra
         F.explode_outer(F.array_distinct("known_for_titles")).alias("element"),
     )
     keys = titles.select(F.col("tconst").alias("element")).distinct().withColumn("found", F.lit(True))
-    matched = elements.join(keys, "element", "left")
+    matched = join_lookup(elements, keys, "element", "left")
     per_person = matched.groupBy("nconst", "primary_name", "list_length").agg(
         F.count("found").alias("found"),
         F.count(F.when(F.col("element").isNotNull() & F.col("found").isNull(), 1)).alias("missing"),

@@ -2,8 +2,9 @@
 
 Each job streams ``dump_lines`` with an ``availableNow`` trigger and returns
 the table its sink holds afterwards.  Sink and checkpoint folders are keyed by
-the source folder, so rerunning a job on the same folder resumes from its
-checkpoint and changes nothing, while another folder gets its own stream.
+the source, so rerunning a job on the same folder resumes from its checkpoint
+and reads only files that are new, while another folder gets its own stream.
+A single source file that was replaced is a new source and is read afresh.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from marquee.schemas import FILE_LAYOUTS
 from marquee.session import folder_tag, output_path
-from marquee.sources.catalogue import path_exists, table_path
+from marquee.sources.catalogue import file_version, table_path
 from marquee.plans import dumps
 from marquee.streaming import ingest
 
@@ -40,8 +41,9 @@ def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
     The checkpoint sits inside the job's own output folder, so a sink and
     the stream state that produced it always move (or start afresh) together.
     """
-    base = output_path(spark, "streams", f"{name}-{folder_tag(root)}")
-    return table_path(root, "dump_lines"), f"{base}/data", f"{base}/_checkpoint"
+    source = table_path(root, "dump_lines")
+    base = output_path(spark, "streams", f"{name}-{folder_tag(root + file_version(spark, source))}")
+    return source, f"{base}/data", f"{base}/_checkpoint"
 
 
 def _run(query) -> None:
@@ -79,22 +81,16 @@ LINE_COUNTS = T.StructType([
 ])
 
 
-def _read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def stream_latest_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     source, target, checkpoint = _folders(spark, root, "latest_ratings")
     _run(ingest.run_latest_ratings(spark, source, target, checkpoint))
-    return _read_keyed(spark, target, LATEST_RATINGS)
+    return ingest.read_keyed(spark, target, LATEST_RATINGS)
 
 
 def stream_dump_line_counts_job(spark: SparkSession, root: str) -> DataFrame:
     source, target, checkpoint = _folders(spark, root, "dump_line_counts")
     _run(ingest.run_dump_line_counts(spark, source, target, checkpoint))
-    return _read_keyed(spark, target, LINE_COUNTS)
+    return ingest.read_keyed(spark, target, LINE_COUNTS)
 
 
 def stream_ingest_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:

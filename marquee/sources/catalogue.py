@@ -53,6 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Time and length of a single file, which change when it is replaced; empty for a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return f"@{status.getModificationTime()}-{status.getLen()}" if status.isFile() else ""
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
     """Whether any file ``df`` reads lies below ``path``."""
     prefix = path.rstrip("/") + "/"

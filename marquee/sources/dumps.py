@@ -134,8 +134,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``, ``reason`` and the split ``_fields`` to dump lines of the four known files."""
+def classify_lines(lines: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Add ``is_header``, ``reason`` and the split ``_fields`` to dump lines of the four known files.
+
+    Lines of other files drop out, or stay with neither set if ``keep_unknown``.
+    """
     layouts = list(FILE_LAYOUTS.values())
     source = F.col("source_file")
     header = reduce(
@@ -151,7 +154,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     known = source.isin([lay.source_file for lay in layouts])
     return (
-        with_fields(lines.where(known))
+        with_fields(lines if keep_unknown else lines.where(known))
         .withColumn("is_header", header)
         .withColumn("reason", F.when(~F.col("is_header"), reason))
     )

@@ -7,8 +7,8 @@ month late, and every one must count), applies the same validation rules as
 the batch loaders, and writes through ``foreachBatch``.  Appending sinks
 write each micro-batch into its own ``batch_id=N`` folder with overwrite
 semantics, so a batch replayed after a failure replaces its own output and
-every line lands exactly once; keyed tables are rewritten from the
-aggregate state.  A job restarted with the same checkpoint folder resumes
+every line lands exactly once; keyed tables lie in buckets, of which a
+micro-batch rewrites those that hold a changed key.  A job restarted with the same checkpoint folder resumes
 where it left off.
 
 Each ``run_*`` function processes what is available and returns the query
@@ -19,6 +19,8 @@ running.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from marquee.sources.catalogue import path_exists
 from marquee.sources.dumps import FIELDS, LINE_KEY, classify_lines, damage_reason, typed_fields, with_fields
 
 BATCH_COLUMN = "batch_id"
+BUCKET_COLUMN = "bucket"
 
 
 def read_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,6 +69,33 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
 
 
+def _merge_keyed(changed: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Put the ``changed`` rows in place of those with the same keys in the table at ``path``.
+
+    Only buckets with a changed key are read and replaced.  Merging the same
+    rows again changes nothing, so a repeated micro-batch does no harm.
+    """
+    spark = changed.sparkSession
+    changed = changed.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    merged = changed
+    if path_exists(spark, path):
+        touched = [row[0] for row in changed.select(BUCKET_COLUMN).distinct().collect()]
+        held = spark.read.schema(changed.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+        same = reduce(and_, (held[key].eqNullSafe(changed[key]) for key in [BUCKET_COLUMN, *keys]))
+        merged = held.join(changed, same, "left_anti").unionByName(changed)
+    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BUCKET_COLUMN).parquet(path)
+    changed.unpersist()
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table kept by key, without the bucket column."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
@@ -124,12 +154,14 @@ def run_quarantine_bad_lines(spark: SparkSession, source: str, target: str, chec
 
 
 def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       buckets: int = 64) -> StreamingQuery:
     """Keep ``target`` holding each title's latest valid rating line.
 
     The latest line per title (newest dump, then larger line number) is a
     streaming ``max`` aggregate, so a late line of an older dump never wins;
-    after every micro-batch the keyed table is rewritten from that state.
+    every micro-batch merges the titles it changed into the table, which is
+    cut into ``buckets`` by title (choose the number once per table).
     """
     layout = TITLE_RATINGS_FILE
     lines = read_dump_stream(spark, source, max_files_per_trigger).where(F.col("source_file") == layout.source_file)
@@ -143,9 +175,9 @@ def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint
     ).select("tconst", "w.average_rating", "w.num_votes", "w.dump_date", "w.line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        _merge_keyed(batch, target, ["tconst"], buckets)
 
-    return _start(latest, handle, checkpoint, trigger, output_mode="complete")
+    return _start(latest, handle, checkpoint, trigger, output_mode="update")
 
 
 def run_dump_line_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -159,6 +191,6 @@ def run_dump_line_counts(spark: SparkSession, source: str, target: str, checkpoi
     ).withColumn("valid", F.col("lines") - F.col("damaged") - F.col("headers"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        _merge_keyed(batch, target, ["dump_date", "source_file"], buckets=8)
 
-    return _start(counts, handle, checkpoint, trigger, output_mode="complete")
+    return _start(counts, handle, checkpoint, trigger, output_mode="update")

@@ -171,3 +171,19 @@ def test_upserts_over_several_runs(spark, tmp_path):
     fx.ratings(spark, []).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version-9")
     later = run([("tt0000001", 5.0, 10), ("tt0000002", 6.0, 20)], 8, "tt0000001\t6.5\t100")
     assert later == {"tt0000001": (7.5, 200), "tt0000002": (6.0, 20)}
+
+
+def test_arrival_report_counts_unknown_files_and_ignores_the_time_zone(spark):
+    # Made-up deliveries: one second before and exactly at the next dump's midnight (UTC).
+    rows = [("other.tsv", 1, "2026-10-10 23:59:59"), ("other.tsv", 2, "2026-10-11 00:00:00"), ("title.ratings.tsv", 3, "2026-10-11 00:00:00")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, at string").selectExpr(
+        "source_file", "date'2026-10-04' AS dump_date", "line_no", "timestamp(at || ' UTC') AS landed_at", "'x' AS line"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "Asia/Tokyo", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            report = {r["source_file"]: (r["distinct_lines"], r["damaged_lines"], r["late_lines"]) for r in dumps.dump_arrival_report(lines).collect()}
+            assert report == {"other.tsv": (2, 0, 1), "title.ratings.tsv": (1, 1, 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

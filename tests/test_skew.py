@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import core, people
+from marquee.operators.graph import pagerank
+from marquee.plans import core, graphs, people, quality
 from tests.conftest import rows_of, sort_rows
 
 
@@ -44,9 +46,26 @@ def test_hot_known_for_title_keeps_results_exact(spark):
     assert details.count() == sum(len(r["known_for_titles"]) for r in persons.collect())
 
 
-def test_adaptive_execution_splits_the_hot_partition(spark):
-    titles, persons = _skewed(spark, n=60000)
+JOBS = {
+    "recent_counts": core.known_for_recent_counts,
+    "details": people.known_for_title_details,
+    "career_span": people.person_career_span,
+    "ages": people.age_at_known_for_titles,
+    "genre_top_people": people.genre_top_people,
+    "no_known_titles": quality.people_without_known_titles,
+    "prolific_people": core.prolific_people,
+}
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Joins shuffle into partitions so small that the hot title stands out.
+
+    Small partitions are not merged: rows that come from one task cannot be split.
+    """
     settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -54,19 +73,45 @@ def test_adaptive_execution_splits_the_hot_partition(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     saved = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        exploded = persons.select("nconst", F.explode("known_for_titles").alias("tconst"))
-        joined = exploded.join(titles.select("tconst", "start_year"), "tconst")
-        execution = joined._jdf.queryExecution()
-        execution.toRdd().count()
-        plan = execution.executedPlan().toString()
-        assert "isFinalPlan=true" in plan
-        assert "skew" in plan.lower()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = execution.executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_the_hot_title_is_split(spark, small_partitions, name):
+    titles, persons = _skewed(spark, n=30000)
+    persons = persons.withColumn("birth_year", F.lit(1980))
+    assert "SortMergeJoin(skew=true)" in _final_plan(JOBS[name](titles, persons))
+
+
+def test_component_and_search_rounds_match_with_a_split_hot_title(spark, small_partitions):
+    _, persons = _skewed(spark, n=3000)
+    components = graphs.collaboration_components(persons)
+    assert components.count() == 3000
+    degrees = {r[0]: r[1] for r in graphs.separation_from_hot_title(persons, "tt0").collect()}
+    assert all(degrees[r["nconst"]] == 1 for r in persons.collect() if "tt0" in r["known_for_titles"])
+
+
+def test_pagerank_is_the_same_however_edges_are_cut(spark):
+    # Made-up network: one person works with everybody, the others in a ring.
+    n = 40
+    pairs = [(0, i) for i in range(1, n)] + [(i, i % (n - 1) + 1) for i in range(1, n)]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs] + [(b, a, 1) for a, b in pairs], "src int, dst int, weight int")
+    whole = {r["node"]: r["rank"] for r in pagerank(edges).collect()}
+    cut = {r["node"]: r["rank"] for r in pagerank(edges, edges_per_part=3).collect()}
+    assert whole.keys() == cut.keys() == set(range(n))
+    assert all(abs(whole[i] - cut[i]) < 1e-9 for i in whole) and abs(sum(cut.values()) - 1) < 1e-6

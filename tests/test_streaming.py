@@ -66,14 +66,14 @@ def test_streams_survive_restarts(spark, landing):
     expected_latest = updates.groupBy("tconst").agg(
         F.max(F.struct("dump_date", "line_no", "average_rating", "num_votes")).alias("w")
     ).select("tconst", "w.average_rating", "w.num_votes", "w.dump_date", "w.line_no")
-    assert rows_of(spark.read.parquet(f"{out}/latest")) == rows_of(expected_latest)
+    assert rows_of(ingest.read_keyed(spark, f"{out}/latest", streams.LATEST_RATINGS)) == rows_of(expected_latest)
 
     unique = classify_lines(lines.select("source_file", "dump_date", "line_no", "line").distinct())
     expected_counts = unique.groupBy("dump_date", "source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count("reason").alias("damaged"),
         F.count(F.when(F.col("is_header"), 1)).alias("headers"),
     ).withColumn("valid", F.col("lines") - F.col("damaged") - F.col("headers"))
-    assert rows_of(spark.read.parquet(f"{out}/counts")) == rows_of(expected_counts)
+    assert rows_of(ingest.read_keyed(spark, f"{out}/counts", streams.LINE_COUNTS)) == rows_of(expected_counts)
 
     ingested = ingest.read_appended(spark, f"{out}/ingest/title_ratings", streams.LOADED_RATINGS)
     assert rows_of(ingested) == rows_of(load_dump_file(lines, TITLE_RATINGS_FILE))
@@ -85,3 +85,43 @@ def test_stream_jobs_rerun_without_repeats(spark, sf0001):
     assert first == again
     lines = cat.dump_lines(spark, sf0001)
     assert first == rows_of(load_dump_file(lines, TITLE_RATINGS_FILE))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_changed(spark, sf0001, tmp_path):
+    lines = cat.dump_lines(spark, sf0001).where("source_file = 'title.ratings.tsv'")
+    source, target = str(tmp_path / "lines"), str(tmp_path / "latest")
+    lines.write.parquet(source)
+    _run(ingest.run_latest_ratings(spark, source, target, str(tmp_path / "state")))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "latest").rglob("*.parquet")}
+    # Made-up line: a later dump with a new rating of one title.
+    newer = lines.limit(1).withColumn("dump_date", F.lit("2027-06-06").cast("date")).withColumn("line", F.lit("tt0000001\t9.9\t77"))
+    newer.write.mode("append").parquet(source)
+    _run(ingest.run_latest_ratings(spark, source, target, str(tmp_path / "state")))
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "latest").rglob("*.parquet")}
+    assert len(before) > 2 and len(after.keys() - before.keys()) == 1
+    row = ingest.read_keyed(spark, target, streams.LATEST_RATINGS).where("tconst = 'tt0000001'").collect()
+    assert [r["num_votes"] for r in row] == [77]
+
+
+def test_stream_jobs_see_a_replaced_file_and_files_added_to_a_folder(spark, sf0001, tmp_path):
+    lines = cat.dump_lines(spark, sf0001)
+    jobs = [
+        streams.stream_load_title_ratings_job, streams.stream_latest_ratings_job, streams.stream_dump_line_counts_job,
+        streams.stream_quarantine_bad_lines_job, streams.stream_ingest_dump_lines_job,
+    ]
+    early, late = lines.where("dump_date < '2026-11-15'"), lines.where("dump_date >= '2026-11-15'")
+    for kind in ("file", "folder"):
+        path = tmp_path / kind / "dump_lines.parquet"
+        path.parent.mkdir()
+        if kind == "file":
+            early.toPandas().to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        else:
+            early.write.parquet(str(path))
+        first = [rows_of(job(spark, str(path.parent))) for job in jobs]
+        if kind == "file":
+            lines.toPandas().to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        else:
+            late.write.mode("append").parquet(str(path))
+        second = [rows_of(job(spark, str(path.parent))) for job in jobs]
+        assert all(a != b for a, b in zip(first, second))
+        assert second == [rows_of(job(spark, sf0001)) for job in jobs]
