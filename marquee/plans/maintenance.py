@@ -152,7 +152,7 @@ def ratings_as_of_date(base: DataFrame, updates: DataFrame, as_of: dt.date = DEF
     dumps count even when their lines landed later.
     """
     known = updates.where(F.col("dump_date") <= F.lit(as_of))
-    return upsert(base, known, TITLE_RATINGS_FILE)
+    return upsert(base, known, TITLE_RATINGS_FILE).drop("updated_line")
 
 
 def ratings_as_of_date_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
