@@ -27,6 +27,8 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` consecutive values."""
+    if len(values) < width:
+        return values[:0]
     length = 1
     while length < width:
         step = min(length, width - length)

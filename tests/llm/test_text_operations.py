@@ -124,6 +124,13 @@ def test_repeats_match_brute_force(docs, width):
     assert Counter(tuple(r) for r in repeats.repeat_digests(docs, width).collect()) == removed_words(TEXTS, width)
 
 
+@pytest.mark.parametrize("width", [13, 50])
+def test_few_words_in_a_partition(spark, width):
+    texts = [(n, " ".join(f"w{i}" for i in range(n))) for n in range(61)]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id long, text string")
+    assert Counter(tuple(r) for r in repeats.repeat_digests(alone, width).collect()) == removed_words(texts, width)
+
+
 def test_removing_repeats_keeps_other_columns_and_spacing(docs, empty):
     cleaned = repeats.remove_repeats(docs)
     assert cleaned.columns == docs.columns
