@@ -85,8 +85,13 @@ def set_name(names: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(names), keepdims=True) + np.uint64(len(names))).view(np.int64)[0])
 
 
+def row_name() -> Column:
+    """Tells rows apart by id and text, as an id may be null or stand for several texts."""
+    return F.xxhash64("doc_id", "text").alias("row_name")
+
+
 def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and packed ``keys`` of each row."""
+    """``doc_id``, ``row_name``, ``n_shingles``, ``set_id`` (null for an empty set) and packed ``keys`` of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -104,12 +109,12 @@ def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 at = int(np.searchsorted(starts, size, side="right")) - 1
                 keys.append(np.concatenate([group_keys(own, i, int(starts[i]), int(differences[i])) for i in (at - 1, at) if i >= 0]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array([own.tobytes() for own in keys], pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column("doc_id"), batch.column("row_name"), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array([own.tobytes() for own in keys], pa.binary())],
+                names=["doc_id", "row_name", "n_shingles", "set_id", "keys"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_id long, keys binary")
+    return docs.select("doc_id", "text", row_name()).mapInArrow(sign, f"doc_id {kind}, row_name long, n_shingles long, set_id long, keys binary")
 
 
 def key_rows(sets: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def key_rows(sets: DataFrame) -> DataFrame:
 
 
 def set_contents(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """``set_id``, ``size``, ``point`` (group counts) and ``text`` of the sets of ``chosen`` (doc_id, set_id).
+    """``set_id``, ``size``, ``point`` (group counts) and ``text`` of the sets of ``chosen`` (row_name, set_id).
 
     Texts stand for their n-grams here, because they compress far better.
     """
@@ -142,12 +147,9 @@ def set_contents(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
             group = (names % np.uint64(COORDINATES)).astype(np.int64)
             points = np.bincount(owner * COORDINATES + group, minlength=len(sizes) * COORDINATES).astype(np.int32)
             point = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, COORDINATES, dtype=np.int32), pa.array(points))
-            # A repeated id may bring another text along; only the one that was signed has this set.
-            own = [len(part) > 0 and set_name(part) == set_id for part, set_id in zip(np.split(names, np.cumsum(sizes)[:-1]), batch.column("set_id").to_pylist())]
-            rows = pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sizes, pa.int64()), point, batch.column("text")], names=["set_id", "size", "point", "text"])
-            yield rows.filter(pa.array(own, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sizes, pa.int64()), point, batch.column("text")], names=["set_id", "size", "point", "text"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id", "set_id", "text"])
+    texts = docs.select("text", row_name()).join(chosen, "row_name").dropDuplicates(["row_name", "set_id", "text"])
     return texts.select("set_id", "text").mapInArrow(describe, "set_id long, size long, point array<int>, text string")
 
 
@@ -249,7 +251,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     shared = key_rows(sets).withColumn("first", F.first("set_id").over(every)).filter("set_id != first").distinct()
     shared = stored(shared, "shared-keys")
     members = shared.select("key", "set_id").union(shared.select("key", F.col("first").alias("set_id")).distinct())
-    chosen = sets.select("doc_id", "set_id").join(members.select("set_id").distinct(), "set_id")
+    chosen = sets.select("first.row_name", "set_id").join(members.select("set_id").distinct(), "set_id")
     contents = stored(set_contents(docs, chosen, width), "contents")
 
     def ordered(a: str, b: str) -> list[Column]:
@@ -287,6 +289,15 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     return connected(links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, width, percent)))
 
 
+def grouped_sets(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id``, ``label`` (equal for connected sets) and ``first`` row (no_id, doc_id, row_name) of every set of ``signed``."""
+    # Rows without an id come last.  Only the step that spreads the keys reads them from here, so they are not stored again.
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_name")).alias("first")
+    sets = signed.filter("set_id is not null").groupBy("set_id").agg(first, F.first("keys").alias("keys"))
+    labels = link_sets(docs, sets, width, percent)
+    return sets.select("set_id", "first").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (doc_id, text).
 
@@ -298,22 +309,23 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     the same id are judged each; null ids never name a component of others.
     """
     signed = stored(sign_documents(docs, width, percent), "signed")
-    # Only the step that spreads the keys reads them from here, so they are not stored again.
-    sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    labels = link_sets(docs, sets, width, percent)
-    known = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    components = known.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    known = grouped_sets(docs, signed, width, percent)
+    components = known.groupBy("label").agg(F.min("first.doc_id").alias("component_id"))
     named = known.join(components, "label").select("set_id", "component_id")
     return signed.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, that name their group of similar texts.
+    """One row of each group of similar texts in ``docs``, columns unchanged, and every row without words.
 
-    Of repeated rows with such an id one stays.
+    The row with the smallest ``doc_id`` stays.  Ids may be null or repeated:
+    only similar texts replace each other, whatever their ids.
     """
-    kept = group_similar(docs, width, percent).filter("component_id <=> doc_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    signed = stored(sign_documents(docs, width, percent), "signed")
+    kept = grouped_sets(docs, signed, width, percent).groupBy("label").agg(F.min("first").alias("first")).select("first.row_name")
+    has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    texts = docs.filter(has_words).withColumn("row_name", row_name()).join(kept, "row_name", "left_semi")
+    return texts.dropDuplicates(["row_name"]).drop("row_name").unionByName(docs.filter(~has_words))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

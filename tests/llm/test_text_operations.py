@@ -175,10 +175,22 @@ def test_near_copies_that_are_apart_go_through_the_tree(spark):
 def test_one_of_each_group_stays(docs, empty):
     kept = overlap.keep_one_of_each(docs, 3, 90)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 3, 4, 5, 6, 8, 10, 12, 13])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 3, 4, 5, 6, 8, 8, 10, 12, 13])
     assert overlap.keep_one_of_each(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each(spark):
+    near = UNIQUE[0] + " more"
+    texts = [(1, UNIQUE[0]), (2, near), (2, UNIQUE[1]), (None, UNIQUE[2]), (None, UNIQUE[2] + " more"), (None, UNIQUE[3]), (None, near), (None, UNIQUE[3]), (None, None), (None, " "), (3, ""), (3, "")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = Counter(tuple(r) for r in overlap.keep_one_of_each(table).collect())
+    # Either of two near copies without an id may stay.
+    assert kept[None, UNIQUE[2]] + kept.pop((None, UNIQUE[2] + " more"), 0) == 1
+    kept.pop((None, UNIQUE[2]), None)
+    assert kept == Counter([(1, UNIQUE[0]), (2, UNIQUE[1]), (None, UNIQUE[3]), (None, None), (None, " "), (3, ""), (3, "")])
+    assert Counter(tuple(r) for r in overlap.group_similar(table).collect()) == similar_groups(texts, 5, 80)
+
+
 def test_rule_counts_match_brute_force(docs, empty):
     def counts(text: str | None) -> tuple:
         own, text = words(text), text or ""
