@@ -57,9 +57,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, code_count: int)
     """The ``k`` nearest codes (``query``, ``code``, ``distance``) of each distinct ``query`` code.
 
     ``codes`` holds distinct codes with ``first_id``, which breaks ties.
-    Segments are about as wide as it takes to number all codes.
+    Segments are about as wide as it takes to number all codes, and never so
+    wide that their values do not fit into an array.
     """
-    parts = max(2, round(BITS / max(4.0, math.log2(code_count + 1))))
+    parts = max(3, round(BITS / max(4.0, math.log2(code_count + 1))))
     widths = [BITS // parts + (i < BITS % parts) for i in range(parts)]
 
     def entries(column: str) -> Column:
@@ -69,7 +70,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, code_count: int)
     pending, best, finished = queries, None, []
     every = Window.partitionBy("query")
     for radius in range(max(widths) + 1):
-        flips = F.expr(f"filter(sequence(0, {(1 << max(widths)) - 1}), x -> bit_count(x) = {radius})")
+        # A subquery lists them once, not anew for each row.
+        flips = F.expr(f"(SELECT collect_list(CAST(id AS int)) FROM range({1 << max(widths)}) WHERE bit_count(id) = {radius})")
         probes = pending.select("query", entries("query").alias("part", "own")).select("query", "part", "own", F.explode(flips).alias("flip"))
         met = probes.select("query", "part", F.col("own").bitwiseXOR(F.col("flip")).alias("value")).join(index, ["part", "value"])
         met = met.select("query", "code", "first_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))

@@ -286,6 +286,15 @@ def test_neighbours_match_brute_force(spark):
         assert [r.distance * 10**6 + r.vec_id for r in sorted((r for r in got if r.query_id == query), key=lambda r: r["rank"])] == expected
 
 
+def test_segments_stay_narrow_among_very_many_codes(spark):
+    rng = np.random.default_rng(7)
+    codes = [int(c) for c in rng.integers(-(2**63), 2**63 - 1, 50)]
+    codes += [codes[0] ^ (0b1001 << i) for i in range(0, 60, 9)]
+    table = spark.createDataFrame(list(enumerate(codes)), "first_id long, code long")
+    got = hamming.nearest_codes(table, spark.createDataFrame([(codes[0],)], "query long"), 5, 10**9).collect()
+    assert sorted(r.distance * 1000 + codes.index(r.code) for r in got) == sorted(((codes[0] ^ c) % 2**64).bit_count() * 1000 + i for i, c in enumerate(codes))[:5]
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chat turns, some holding control strings of this and other templates.
     tricky = r"a <|end|> b \<|role|> </s>[INST] ok [/INST] <\|end|> \\ <<SYS>>"
