@@ -13,6 +13,8 @@ named as in the catalogue; the tests compare both.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -256,20 +258,76 @@ FROM people p
 
 # -- the four answers in one run ---------------------------------------------
 
+def headline_answers(titles: DataFrame, ratings: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
+    """The answer to each of the four headline questions, by the question's name."""
+    return {
+        "genre_runtime_stats": genre_runtime_stats(titles),
+        "acclaimed_movies": acclaimed_movies(titles, ratings),
+        "top_movie_by_decade_genre": top_movie_by_decade_genre(titles, ratings),
+        "prolific_people": prolific_people(titles, people),
+    }
+
+
+# The columns of all answers together; an answer that lacks one has null there.
+ANSWER_COLUMNS = {
+    "query": "string",
+    "genre": "string",
+    "decade": "int",
+    "title": "string",
+    "name": "string",
+    "title_count": "int",
+    "avg_runtime": "float",
+    "min_runtime": "int",
+    "max_runtime": "int",
+}
+
+
+def answer_rows(answers: dict[str, DataFrame]) -> DataFrame:
+    """All answers as one table of ``ANSWER_COLUMNS``, each row with its question's name."""
+    frames = [
+        df.select(*[
+            (F.lit(name) if column == "query" else F.col(column) if column in df.columns else F.lit(None)).cast(kind).alias(column)
+            for column, kind in ANSWER_COLUMNS.items()
+        ])
+        for name, df in answers.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def answer_rows_sql(titles: str = "title_basics", ratings: str = "title_ratings", people: str = "name_basics") -> str:
+    """``answer_rows`` in SQL, over the tables or common table expressions of these names."""
+    statements = {
+        "genre_runtime_stats": GENRE_RUNTIME_STATS_SQL,
+        "acclaimed_movies": ACCLAIMED_MOVIES_SQL,
+        "top_movie_by_decade_genre": TOP_MOVIE_BY_DECADE_GENRE_SQL,
+        "prolific_people": PROLIFIC_PEOPLE_SQL,
+    }
+    own = {
+        "genre_runtime_stats": {"genre", "avg_runtime", "min_runtime", "max_runtime"},
+        "acclaimed_movies": {"title"},
+        "top_movie_by_decade_genre": {"decade", "genre", "title"},
+        "prolific_people": {"name", "title_count"},
+    }
+    kinds = {"string": "VARCHAR", "int": "INTEGER", "float": "FLOAT"}
+    parts = []
+    for name, statement in statements.items():
+        columns = ", ".join(
+            f"'{name}' AS query" if column == "query" else column if column in own[name] else f"NULL::{kinds[kind]} AS {column}"
+            for column, kind in ANSWER_COLUMNS.items()
+        )
+        renamed = statement.replace("title_basics", titles).replace("title_ratings", ratings).replace("name_basics", people)
+        parts.append(f"SELECT {columns} FROM ({renamed}) AS answer")
+    return " UNION ALL ".join(parts)
+
+
 def catalogue_report(titles: DataFrame, ratings: DataFrame, people: DataFrame) -> DataFrame:
     """The four headline answers from one load, as one table of JSON rows.
 
     Columns: ``answer`` (the question's name), ``position`` (row order within
     the ordered answer, else null) and ``row`` (the answer row as JSON).
     """
-    parts = {
-        "genre_runtime_stats": genre_runtime_stats(titles),
-        "acclaimed_movies": acclaimed_movies(titles, ratings),
-        "top_movie_by_decade_genre": top_movie_by_decade_genre(titles, ratings),
-        "prolific_people": prolific_people(titles, people),
-    }
     frames = []
-    for name, df in parts.items():
+    for name, df in headline_answers(titles, ratings, people).items():
         # The ordered answer has at most ten decades times the genre count rows.
         position = (
             F.row_number().over(Window.orderBy("decade", utf16_key("genre")))

@@ -42,11 +42,12 @@ def _rating_order() -> F.Column:
     )
 
 
-def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
-    """Merge typed updates (with dump_date and line_no) into a base table.
+def _candidates(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
+    """Base rows and updates by id, each with ``version``, a struct whose maximum wins.
 
-    Returns the table's columns plus ``updated_on`` and ``updated_line``: the
-    winning dump date and line number, or null where the base row stands.
+    A dated update beats the base (null sorts first), a later dump beats an
+    earlier one, then the larger line; base rows tie-break among themselves on
+    the rating order.
     """
     key = layout.key
     values = [c for c in layout.columns if c != key]
@@ -55,19 +56,45 @@ def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame
     else:
         tie = [F.lit(0).alias("_t0"), F.lit(0.0).cast("float").alias("_t1")]
     no_date = F.lit(None).cast("date")
-    candidates = base.select(
+    rows = base.select(
         key, no_date.alias("dump_date"), F.lit(None).cast("bigint").alias("line_no"), *tie, *values
     ).unionByName(updates.select(key, "dump_date", "line_no", *tie, *values))
-    # Struct order: a dated update beats the base (null sorts first), a later
-    # dump beats an earlier one, then the larger line; base rows tie-break
-    # among themselves on the rating order.
-    winner = F.max(F.struct("dump_date", "line_no", "_t0", "_t1", *values)).alias("_w")
-    merged = candidates.groupBy(key).agg(winner)
+    return rows.select(key, F.struct("dump_date", "line_no", "_t0", "_t1", *values).alias("version"))
+
+
+def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
+    """Merge typed updates (with dump_date and line_no) into a base table.
+
+    Returns the table's columns plus ``updated_on`` and ``updated_line``: the
+    winning dump date and line number, or null where the base row stands.
+    """
+    key = layout.key
+    values = [c for c in layout.columns if c != key]
+    merged = _candidates(base, updates, layout).groupBy(key).agg(F.max("version").alias("_w"))
     return merged.select(
         key, *[F.col(f"_w.{c}").alias(c) for c in values], F.col("_w.dump_date").alias("updated_on"), F.col("_w.line_no").alias("updated_line")
     )
 
 
+def before_and_after(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
+    """Each id's row before and after the updates, from one aggregation.
+
+    ``before`` and ``after`` are structs of the table's columns; ``before`` is
+    null for an id that only the updates have.  ``updated_on`` is the winning
+    dump date, or null where the base row stands.
+    """
+    key = layout.key
+    undated = F.when(F.col("version.dump_date").isNull(), F.col("version"))
+    both = _candidates(base, updates, layout).groupBy(key).agg(F.max(undated).alias("old"), F.max("version").alias("new"))
+
+    def row(version: str) -> F.Column:
+        return F.struct(*[F.col(c if c == key else f"{version}.{c}").alias(c) for c in layout.columns])
+
+    return both.select(
+        key, F.when(F.col("old").isNotNull(), row("old")).alias("before"), row("new").alias("after"), F.col("new.dump_date").alias("updated_on")
+    )
+
+
 def catalogue_target(spark: SparkSession, root: str, table: str) -> str:
     """Where the maintained copy of a catalogue folder's table lives."""
     return output_path(spark, "catalogue", folder_tag(root), table)

@@ -54,6 +54,15 @@ NAME_BASICS = T.StructType(
     ]
 )
 
+TITLE_EPISODE = T.StructType(
+    [
+        T.StructField("tconst", T.StringType(), False),
+        T.StructField("parent_tconst", T.StringType()),
+        T.StructField("season_number", T.IntegerType()),
+        T.StructField("episode_number", T.IntegerType()),
+    ]
+)
+
 DUMP_LINES = T.StructType(
     [
         T.StructField("source_file", T.StringType(), False),
@@ -69,6 +78,7 @@ CATALOGUE_SCHEMAS = {
     "title_ratings": TITLE_RATINGS,
     "title_crew": TITLE_CREW,
     "name_basics": NAME_BASICS,
+    "title_episode": TITLE_EPISODE,
     "dump_lines": DUMP_LINES,
 }
 

@@ -42,6 +42,10 @@ def name_basics(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "name_basics")
 
 
+def title_episode(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "title_episode")
+
+
 def dump_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dump_lines")
 

@@ -16,7 +16,7 @@ import pytest
 
 from marquee.session import build_session
 
-TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics", "dump_lines")
+TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics", "title_episode", "dump_lines")
 
 
 def data_dir(name: str) -> str:
