@@ -28,6 +28,7 @@ from marquee.schemas import (
     FileLayout,
 )
 from marquee.functions.ratings import best_rating_per_title
+from marquee.operators.joins import join_lookup
 from marquee.plans.dumps import dump_file_sql
 from marquee.session import folder_tag, output_path
 from marquee.sources import catalogue as cat
@@ -192,20 +193,24 @@ RATINGS_AS_OF_DATE_SQL = _upsert_sql(
 )
 
 
-def ratings_change_log(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every rating change from one version of a title to the next.
-
-    The versions of a title are its base row, then per dump the update that
-    wins within that dump.  The window runs over at most one row per dump and
-    title, so even the most refreshed title is a short partition.
-    """
+def rating_versions(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of a title's rating: its base row (without a date), then per dump the update that wins there."""
     base_row = best_rating_per_title(base, drop_nan=False).select(
         "tconst", F.lit(None).cast("date").alias("dump_date"), "average_rating", "num_votes"
     )
     per_dump = updates.groupBy("tconst", "dump_date").agg(
         F.max(F.struct("line_no", "average_rating", "num_votes")).alias("_w")
     ).select("tconst", "dump_date", "_w.average_rating", "_w.num_votes")
-    versions = base_row.unionByName(per_dump)
+    return base_row.unionByName(per_dump)
+
+
+def ratings_change_log(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every rating change from one version of a title to the next.
+
+    The window runs over at most one row per dump and title, so even the most
+    refreshed title is a short partition.
+    """
+    versions = rating_versions(base, updates)
     order = Window.partitionBy("tconst").orderBy(F.col("dump_date").asc_nulls_first())
     with_prev = versions.select(
         "*",
@@ -246,6 +251,58 @@ FROM lagged WHERE dump_date IS NOT NULL
 """
 
 
+def ratings_at_person_updates(base: DataFrame, rating_updates: DataFrame, person_updates: DataFrame) -> DataFrame:
+    """How the titles a person is known for were rated at the time of each update of that person.
+
+    Per dump and person the last line counts; each of its known-for titles gets
+    the rating that stood after that dump, or nulls if there was none yet.
+    ``rated_on`` is null while the base row stands.
+
+    Many people ask for the same title on the same date.  The window that looks
+    back over a title's versions therefore runs over its distinct dates, at
+    most two rows for each dump, and people pick up the result by an equality join.
+    """
+    latest = person_updates.groupBy("dump_date", "nconst").agg(F.max(F.struct("line_no", "known_for_titles")).alias("_w"))
+    wanted = latest.select("dump_date", "nconst", F.explode(F.array_distinct("_w.known_for_titles")).alias("tconst"))
+    dates = wanted.select("tconst", "dump_date").distinct()
+    no_version = F.lit(None).cast("struct<average_rating:float,num_votes:int,rated_on:date>")
+    versions = rating_versions(base, rating_updates).select(
+        "tconst", "dump_date", F.struct("average_rating", "num_votes", F.col("dump_date").alias("rated_on")).alias("version")
+    )
+    # A version of the same date comes before the question.
+    back = Window.partitionBy("tconst").orderBy(F.col("dump_date").asc_nulls_first(), F.col("version").isNull())
+    stood = versions.unionByName(dates.withColumn("version", no_version)).select(
+        "tconst", "dump_date", F.col("version").isNull().alias("asked"), F.last("version", ignorenulls=True).over(back).alias("version")
+    ).where("asked")
+    answer = stood.select(F.struct("tconst", "dump_date").alias("entry"), "version")
+    asked = wanted.select("nconst", F.struct("tconst", "dump_date").alias("entry"))
+    return join_lookup(asked, answer, "entry").select("entry.dump_date", "nconst", "entry.tconst", "version.*")
+
+
+def ratings_at_person_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    lines = cat.dump_lines(spark, root)
+    return ratings_at_person_updates(
+        cat.title_ratings(spark, root), load_dump_file(lines, TITLE_RATINGS_FILE), load_dump_file(lines, NAME_BASICS_FILE)
+    )
+
+
+RATINGS_AT_PERSON_UPDATES_SQL = f"""
+WITH loaded AS ({dump_file_sql(TITLE_RATINGS_FILE)}),
+people AS ({dump_file_sql(NAME_BASICS_FILE)}),
+base AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY num_votes DESC,
+         CASE WHEN lower(CAST(average_rating AS VARCHAR)) = 'nan' THEN -1 ELSE average_rating END DESC) AS rn FROM title_ratings) AS b WHERE rn = 1),
+versions AS (SELECT tconst, average_rating, num_votes, NULL::DATE AS rated_on, -1 AS line_no FROM base
+             UNION ALL SELECT tconst, average_rating, num_votes, dump_date, line_no FROM loaded),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dump_date, nconst ORDER BY line_no DESC) AS rn FROM people) AS p WHERE rn = 1),
+wanted AS (SELECT DISTINCT dump_date, nconst, unnest(known_for_titles) AS tconst FROM latest)
+SELECT dump_date, nconst, tconst, average_rating, num_votes, rated_on
+FROM (SELECT w.*, average_rating, num_votes, rated_on,
+             row_number() OVER (PARTITION BY w.dump_date, w.nconst, w.tconst ORDER BY rated_on DESC NULLS LAST, line_no DESC) AS rn
+      FROM wanted AS w LEFT JOIN versions AS v ON v.tconst = w.tconst AND (rated_on IS NULL OR rated_on <= w.dump_date)) AS r
+WHERE rn = 1
+"""
+
+
 # -- export back to the dump format ---------------------------------------------
 
 def export_catalogue_tsv(tables: dict[str, DataFrame]) -> DataFrame:

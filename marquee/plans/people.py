@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from marquee.functions.facts import distinct_titles
 from marquee.functions.ratings import best_rating_per_title
 from marquee.functions.text import fold_text, normalize_text, words
+from marquee.operators.compare import one_edit_pairs
 from marquee.operators.joins import join_lookup
 from marquee.operators.ranking import top_k, top_k_per_group
+from marquee.session import cut_lineage
 from marquee.sources import catalogue as cat
 
 
@@ -77,6 +79,24 @@ def normalized_name_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return normalized_name_duplicates(_people(spark, root))
 
 
+def misspelt_names(people: DataFrame) -> DataFrame:
+    """Pairs of names, in normal form, that differ by a single character, with the people who have each.
+
+    Very short and very common names take part like all others.  Whether a pair
+    is a mistake or two right names is left to the reader.
+    """
+    normal = people.where(F.col("primary_name").isNotNull()).select("nconst", normalize_text("primary_name").alias("name"))
+    names = cut_lineage(normal.where("name != ''").distinct().groupBy("name").agg(F.count("*").alias("people")))
+    pairs = one_edit_pairs(names, "name").select(F.col("a").alias("name_a"), F.col("b").alias("name_b"))
+    for side in ("a", "b"):
+        pairs = pairs.join(names.select(F.col("name").alias(f"name_{side}"), F.col("people").alias(f"people_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "people_a", "people_b")
+
+
+def misspelt_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return misspelt_names(_people(spark, root))
+
+
 def duplicate_title_candidates(titles: DataFrame) -> DataFrame:
     """Distinct titles sharing a normalized title, exact type and start year."""
     rows = distinct_titles(titles, ["primary_title", "title_type", "start_year"],
