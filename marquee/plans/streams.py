@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 from marquee.schemas import FILE_LAYOUTS
 from marquee.session import folder_tag, output_path
-from marquee.sources.catalogue import file_version, table_path
+from marquee.sources.catalogue import file_version, table_path, title_basics
 from marquee.plans import dumps
-from marquee.streaming import ingest
+from marquee.plans.core import GENRE_RUNTIME_STATS_SQL
+from marquee.plans.maintenance import UPSERT_TITLE_BASICS_SQL
+from marquee.streaming import ingest, live
 
 LOADED_RATINGS = T.StructType([
     T.StructField("dump_date", T.DateType()),
@@ -111,6 +113,18 @@ def stream_ingest_dump_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def stream_genre_runtime_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    source, target, checkpoint = _folders(spark, root, "genre_runtime_stats")
+    _run(live.run_genre_runtime_stats(spark, title_basics(spark, root), source, target, checkpoint))
+    return live.read_genre_runtime_stats(spark, target)
+
+
+def stream_silent_dumps_job(spark: SparkSession, root: str) -> DataFrame:
+    source, target, checkpoint = _folders(spark, root, "silent_dumps")
+    _run(live.run_silent_dumps(spark, source, target, checkpoint))
+    return ingest.read_keyed(spark, target, live.ALARMS)
+
+
 # What the streaming keyed tables hold once every line has arrived, in SQL.
 STREAM_LATEST_RATINGS_SQL = f"""
 WITH loaded AS ({dumps.LOAD_TITLE_RATINGS_SQL})
@@ -120,14 +134,30 @@ WHERE rn = 1
 """
 
 STREAM_DUMP_LINE_COUNTS_SQL = f"""
-WITH u AS (SELECT DISTINCT source_file, dump_date, line_no, line FROM dump_lines
-           WHERE source_file IN ({", ".join(f"'{f}'" for f in FILE_LAYOUTS)})),
+WITH u AS (SELECT DISTINCT source_file, dump_date, line_no, line FROM dump_lines),
      d AS ({dumps.VALIDATE_DUMP_LINES_SQL}),
      h AS (SELECT source_file, line AS header FROM (VALUES {", ".join(f"('{l.source_file}', '{l.header}')"
                                                               for l in FILE_LAYOUTS.values())}) AS v(source_file, line))
 SELECT u.dump_date, u.source_file, count(*) AS lines, count(d.reason) AS damaged,
        count(*) FILTER (WHERE u.line = h.header) AS headers,
        count(*) - count(d.reason) - count(*) FILTER (WHERE u.line = h.header) AS valid
-FROM u LEFT JOIN d USING (source_file, dump_date, line_no) JOIN h USING (source_file)
+FROM u LEFT JOIN d USING (source_file, dump_date, line_no) LEFT JOIN h USING (source_file)
 GROUP BY u.dump_date, u.source_file
 """
+
+# Statistics over the titles as the upsert leaves them.
+STREAM_GENRE_RUNTIME_STATS_SQL = f"""
+SELECT genre, avg_runtime, min_runtime, max_runtime
+FROM ({GENRE_RUNTIME_STATS_SQL.replace("title_basics", f"({UPSERT_TITLE_BASICS_SQL}) AS titles")}) AS stats
+"""
+
+STREAM_SILENT_DUMPS_SQL = """
+WITH arrivals AS (SELECT dump_date, source_file, landed_at, lead(landed_at) OVER (PARTITION BY dump_date, source_file ORDER BY landed_at) AS following
+                  FROM dump_lines),
+silent AS (SELECT dump_date, source_file, min(landed_at) AS last_landed_at FROM arrivals
+           WHERE following IS NULL OR following >= landed_at + INTERVAL 48 HOUR GROUP BY dump_date, source_file)
+SELECT dump_date, source_file, last_landed_at, last_landed_at + INTERVAL 48 HOUR AS alarm_at,
+       (SELECT count(DISTINCT line_no) FROM dump_lines AS d
+        WHERE d.dump_date = s.dump_date AND d.source_file = s.source_file AND d.landed_at <= s.last_landed_at) AS lines
+FROM silent AS s WHERE last_landed_at + INTERVAL 48 HOUR <= (SELECT max(landed_at) FROM dump_lines)
+"""

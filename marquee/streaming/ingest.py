@@ -7,9 +7,10 @@ month late, and every one must count), applies the same validation rules as
 the batch loaders, and writes through ``foreachBatch``.  Appending sinks
 write each micro-batch into its own ``batch_id=N`` folder with overwrite
 semantics, so a batch replayed after a failure replaces its own output and
-every line lands exactly once; keyed tables lie in buckets, of which a
-micro-batch rewrites those that hold a changed key.  A job restarted with the same checkpoint folder resumes
-where it left off.
+every line lands exactly once.  Keyed tables are cut into buckets; a micro-batch
+writes new versions of those that hold a changed key, and readers take the
+newest complete version of each, so a batch that dies half-way loses nothing.
+A job restarted with the same checkpoint folder resumes where it left off.
 
 Each ``run_*`` function processes what is available and returns the query
 (``availableNow`` trigger) - schedule it, or pass ``trigger`` to keep it
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -69,34 +70,64 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
 
 
-def _merge_keyed(changed: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+def _bucket_folders(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """The newest complete folder of each bucket, among batches earlier than ``before``.
+
+    A batch is complete once Spark has put its success marker beside the buckets.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+
+    def found(pattern: str) -> list[str]:
+        glob = hadoop.Path(f"{path}/{BATCH_COLUMN}=*/{pattern}")
+        statuses = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob) or []
+        return [status.getPath().toString() for status in statuses]
+
+    def batch(folder: str) -> int:
+        return int(folder.rsplit(f"/{BATCH_COLUMN}=", 1)[1].split("/")[0])
+
+    complete = {batch(marker) for marker in found("_SUCCESS")}
+    folders = [(batch(folder), folder) for folder in found(f"{BUCKET_COLUMN}=*")]
+    usable = sorted((number, folder) for number, folder in folders if number in complete and (before is None or number < before))
+    return {int(folder.rsplit("=", 1)[1]): folder for _, folder in usable}
+
+
+def _bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def held_rows(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """Rows of a keyed table as it stood before a batch, from some or all of its buckets."""
+    folders = _bucket_folders(spark, path, before)
+    wanted = [folder for bucket, folder in folders.items() if buckets is None or bucket in buckets]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*wanted)
+
+
+def merge_keyed(changed: DataFrame, path: str, keys: list[str], buckets: int, batch_id: int) -> None:
     """Put the ``changed`` rows in place of those with the same keys in the table at ``path``.
 
-    Only buckets with a changed key are read and replaced.  Merging the same
-    rows again changes nothing, so a repeated micro-batch does no harm.
+    Only buckets with a changed key are read, and written anew in a folder of
+    this batch.  The rows held are those of earlier batches, so a repeated
+    micro-batch does the same again.  Superseded folders are the owner's to delete.
     """
     spark = changed.sparkSession
-    changed = changed.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-    merged = changed
-    if path_exists(spark, path):
-        touched = [row[0] for row in changed.select(BUCKET_COLUMN).distinct().collect()]
-        held = spark.read.schema(changed.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-        same = reduce(and_, (held[key].eqNullSafe(changed[key]) for key in [BUCKET_COLUMN, *keys]))
-        merged = held.join(changed, same, "left_anti").unionByName(changed)
-    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BUCKET_COLUMN).parquet(path)
+    plain = changed.schema
+    changed = changed.persist()
+    touched = [row[0] for row in changed.select(_bucket_of(keys, buckets)).distinct().collect()]
+    held = held_rows(spark, path, plain, batch_id, touched)
+    same = reduce(and_, (held[key].eqNullSafe(changed[key]) for key in keys))
+    merged = held.join(changed, same, "left_anti").unionByName(changed).withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets))
+    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     changed.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table kept by key, without the bucket column."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read the current rows of a table kept by key."""
+    return held_rows(spark, path, schema)
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -123,7 +154,7 @@ def run_ingest_dump_lines(spark: SparkSession, source: str, target: str, checkpo
         _append_batch(damaged, f"{target}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(stream, handle, checkpoint, trigger)
+    return start(stream, handle, checkpoint, trigger)
 
 
 def run_load_title_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -142,7 +173,7 @@ def run_load_title_ratings(spark: SparkSession, source: str, target: str, checkp
                       f"{target}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(stream, handle, checkpoint, trigger)
+    return start(stream, handle, checkpoint, trigger)
 
 
 def run_quarantine_bad_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -150,7 +181,7 @@ def run_quarantine_bad_lines(spark: SparkSession, source: str, target: str, chec
     """Append damaged lines, with their reasons, to ``target`` as they arrive."""
     stream = classify_lines(unique_lines(read_dump_stream(spark, source, max_files_per_trigger)))
     damaged = stream.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
-    return _start(damaged, lambda batch, batch_id: _append_batch(batch, target, batch_id), checkpoint, trigger)
+    return start(damaged, lambda batch, batch_id: _append_batch(batch, target, batch_id), checkpoint, trigger)
 
 
 def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -175,15 +206,18 @@ def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint
     ).select("tconst", "w.average_rating", "w.num_votes", "w.dump_date", "w.line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_keyed(batch, target, ["tconst"], buckets)
+        merge_keyed(batch, target, ["tconst"], buckets, batch_id)
 
-    return _start(latest, handle, checkpoint, trigger, output_mode="update")
+    return start(latest, handle, checkpoint, trigger, output_mode="update")
 
 
 def run_dump_line_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``target`` holding running line counts per dump and file, late lines in their own dump."""
-    stream = classify_lines(unique_lines(read_dump_stream(spark, source, max_files_per_trigger)))
+    """Keep ``target`` holding running line counts per dump and file, late lines in their own dump.
+
+    Files without a known layout are counted too, with no headers and no damaged lines.
+    """
+    stream = classify_lines(unique_lines(read_dump_stream(spark, source, max_files_per_trigger)), keep_unknown=True)
     counts = stream.groupBy("dump_date", "source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("reason").alias("damaged"),
@@ -191,6 +225,6 @@ def run_dump_line_counts(spark: SparkSession, source: str, target: str, checkpoi
     ).withColumn("valid", F.col("lines") - F.col("damaged") - F.col("headers"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_keyed(batch, target, ["dump_date", "source_file"], buckets=8)
+        merge_keyed(batch, target, ["dump_date", "source_file"], buckets=8, batch_id=batch_id)
 
-    return _start(counts, handle, checkpoint, trigger, output_mode="update")
+    return start(counts, handle, checkpoint, trigger, output_mode="update")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.schemas import TITLE_RATINGS_FILE
+from marquee.schemas import DUMP_LINES, TITLE_RATINGS_FILE
 from marquee.sources import catalogue as cat
 from marquee.sources.dumps import classify_lines, load_dump_file, validate_dump_lines
 from marquee.plans import streams
-from marquee.streaming import ingest
-from tests.conftest import data_dir, rows_of
+from marquee.streaming import ingest, live
+from tests import fixtures
+from tests.conftest import assert_matches_sql, data_dir, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +82,58 @@ def test_streams_survive_restarts(spark, landing):
     assert rows_of(ingested) == rows_of(load_dump_file(lines, TITLE_RATINGS_FILE))
 
 
+def test_live_results_equal_the_batch_answers_after_restarts(spark, sf0001, tmp_path):
+    lines = cat.dump_lines(spark, sf0001)
+    source = str(tmp_path / "lines")
+    titles = cat.title_basics(spark, sf0001)
+    # In order of landing, in five parts, each read after a restart.
+    bounds = lines.selectExpr("percentile(unix_micros(landed_at), array(0.2, 0.4, 0.6, 0.8)) AS b").first()["b"]
+    for low, high in zip([float("-inf"), *bounds], [*bounds, float("inf")]):
+        at = F.unix_micros("landed_at")
+        lines.where((at > low) & (at <= high)).coalesce(1).write.mode("append").parquet(source)
+        _run(live.run_genre_runtime_stats(spark, titles, source, str(tmp_path / "stats"), str(tmp_path / "stats-state")))
+        _run(live.run_silent_dumps(spark, source, str(tmp_path / "alarms"), str(tmp_path / "alarms-state")))
+    assert_matches_sql(live.read_genre_runtime_stats(spark, str(tmp_path / "stats")), sf0001, streams.STREAM_GENRE_RUNTIME_STATS_SQL)
+    assert_matches_sql(ingest.read_keyed(spark, str(tmp_path / "alarms"), live.ALARMS), sf0001, streams.STREAM_SILENT_DUMPS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_live_jobs_match_sql_in_one_go(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_matches_sql(streams.stream_genre_runtime_stats_job(spark, root), root, streams.STREAM_GENRE_RUNTIME_STATS_SQL)
+    assert_matches_sql(streams.stream_silent_dumps_job(spark, root), root, streams.STREAM_SILENT_DUMPS_SQL)
+    assert_matches_sql(streams.stream_dump_line_counts_job(spark, root), root, streams.STREAM_DUMP_LINE_COUNTS_SQL)
+
+
+def test_a_value_is_taken_back_from_minimum_and_maximum(spark, tmp_path):
+    # Made-up titles: the shortest and the longest get ordinary runtimes, and the only one of a genre leaves it.
+    titles = fixtures.titles(spark, [("t1", "movie", "A", None, 0, 2000, None, 1, "Drama"), ("t2", "movie", "B", None, 0, 2000, None, 999, "Drama,War"), ("t3", "movie", "C", None, 0, 2000, None, 50, "Drama,Drama")])
+    landed = dt.datetime(2026, 10, 4)
+    texts = ["t1\tmovie\tA\t\\N\t0\t2000\t\\N\t60\tDrama", "t2\tmovie\tB\t\\N\t0\t2000\t\\N\t70\tDrama"]
+    source, target = str(tmp_path / "lines"), str(tmp_path / "stats")
+    rows = [("title.basics.tsv", landed.date(), i, landed, text) for i, text in enumerate(texts, 2)]
+    spark.createDataFrame(rows * 2, DUMP_LINES).write.parquet(source)
+    _run(live.run_genre_runtime_stats(spark, titles, source, target, str(tmp_path / "state")))
+    assert rows_of(live.read_genre_runtime_stats(spark, target)) == [("Drama", 57.5, 50, 70)]
+
+
+def test_an_unfinished_batch_loses_no_row(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
+    path = str(tmp_path / "table")
+    ingest.merge_keyed(spark.createDataFrame([(i, "old") for i in range(40)], schema), path, ["k"], 4, 0)
+    before = rows_of(ingest.read_keyed(spark, path, schema))
+    change = spark.createDataFrame([(i, "new") for i in range(0, 60, 7)], schema)
+    ingest.merge_keyed(change, path, ["k"], 4, 1)
+    after = rows_of(ingest.read_keyed(spark, path, schema))
+    # As if the process had died while it wrote: no marker, and one bucket is missing.
+    batch = tmp_path / "table" / "batch_id=1"
+    (batch / "_SUCCESS").unlink()
+    next(batch.glob("bucket=*")).rename(tmp_path / "elsewhere")
+    assert rows_of(ingest.read_keyed(spark, path, schema)) == before
+    ingest.merge_keyed(change, path, ["k"], 4, 1)
+    assert rows_of(ingest.read_keyed(spark, path, schema)) == after and len(after) == 43
+
+
 def test_stream_jobs_rerun_without_repeats(spark, sf0001):
     first = rows_of(streams.stream_load_title_ratings_job(spark, sf0001))
     again = rows_of(streams.stream_load_title_ratings_job(spark, sf0001))
