@@ -30,7 +30,10 @@ from marquee.operators.filters import (
 from marquee.operators.joins import join_known_for_titles, join_title_ratings, semi_join_rated_titles
 from marquee.operators.ranking import sort_by_decade_genre, top_per_group, utf16_key
 from marquee.operators.reshape import bucket_by_decade, explode_genres, project_columns
+from marquee.schemas import LAYOUT_BY_TABLE
+from marquee.session import folder_tag, output_path
 from marquee.sources import catalogue as cat
+from marquee.sources.tsv import read_tsv_table, tsv_damage, write_tsv_table
 
 
 # -- average, minimum and maximum runtime per genre ---------------------------
@@ -351,3 +354,29 @@ def catalogue_report_job(spark: SparkSession, root: str) -> DataFrame:
     return catalogue_report(
         cat.title_basics(spark, root), cat.title_ratings(spark, root), cat.name_basics(spark, root)
     )
+
+
+# -- the four answers from files ---------------------------------------------------
+
+ANSWER_TABLES = ("title_basics", "title_ratings", "name_basics")
+
+
+def answers_from_files(spark: SparkSession, paths: dict[str, str], quarantine: str | None = None) -> DataFrame:
+    """The four headline answers straight from tab-separated files, named by table in ``paths``.
+
+    Damaged lines don't stop the run; they are left out and, if ``quarantine``
+    names a folder, written there by table with their reasons.
+    """
+    if quarantine:
+        for table in ANSWER_TABLES:
+            cat.write_table(tsv_damage(spark, paths[table], table), f"{quarantine}/{table}")
+    return answer_rows(headline_answers(*[read_tsv_table(spark, paths[table], table, validate=False) for table in ANSWER_TABLES]))
+
+
+def answers_from_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables of a folder as text files, and answer the questions from these."""
+    base = output_path(spark, "answers-from-files", folder_tag(root))
+    paths = {table: f"{base}/{LAYOUT_BY_TABLE[table].source_file}" for table in ANSWER_TABLES}
+    for table, path in paths.items():
+        write_tsv_table(cat.read_table(spark, root, table), path, table)
+    return answers_from_files(spark, paths, f"{base}/quarantine")

@@ -333,7 +333,7 @@ def _export_sql() -> str:
             elif k == FLOAT:
                 f = f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN 'NaN' ELSE printf('%.1f', {c}) END"
             elif k == LIST:
-                f = f"array_to_string({c}, ',')"
+                f = f"CASE WHEN {c} IS NOT NULL THEN coalesce(nullif(array_to_string({c}, ','), ''), ',') END"
             else:
                 f = c
             fields.append(f"coalesce({f}, '\\N')")

@@ -68,7 +68,9 @@ def _export_field(column: str, kind: str) -> F.Column:
     elif kind == FLOAT:
         text = F.when(F.isnan(col), F.lit("NaN")).otherwise(F.format_string("%.1f", col))
     elif kind == LIST:
-        text = F.when(col.isNotNull(), F.concat_ws(",", col))
+        # A lone comma loads as an empty list; an empty last field would be dropped.
+        joined = F.concat_ws(",", col)
+        text = F.when(col.isNotNull(), F.when(joined == "", ",").otherwise(joined))
     else:
         text = col
     return F.coalesce(text, F.lit(NULL_TOKEN))

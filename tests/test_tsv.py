@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.plans import core
 from marquee.sources import catalogue as cat
+from marquee.sources.dumps import split_list
 from marquee.sources.tsv import DamagedLineError, read_tsv_table, tsv_damage, write_tsv_table
 from tests.conftest import rows_of
 
@@ -24,18 +26,11 @@ def _plain(df):
 
 
 def _representable(df):
-    """Rows whose lists survive the format.
-
-    Trailing empty list elements are dropped on reading, and an empty list in
-    the last column is an empty last field, which is dropped as well.
-    """
+    """Rows whose lists survive the format, which drops empty elements at the end of a list."""
     lists = [f.name for f in df.schema.fields if f.dataType.simpleString().startswith("array")]
     keep = F.lit(True)
     for c in lists:
         keep = keep & (F.col(c).isNull() | (F.size(c) == 0) | (F.element_at(c, -1) != ""))
-    last = df.columns[-1]
-    if last in lists:
-        keep = keep & (F.col(last).isNull() | (F.size(last) > 0))
     # NaN is written as 'NaN', which is not a valid rating on reading.
     for f in df.schema.fields:
         if f.dataType.simpleString() == "float":
@@ -54,6 +49,17 @@ def test_round_trip(spark, odd, table):
     assert rows_of(back) == rows_of(original)
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_answers_from_files_match_those_from_the_tables(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    titles, ratings, people = (cat.read_table(spark, root, table) for table in ("title_basics", "title_ratings", "name_basics"))
+    # The format loses empty elements at the end of a list.
+    titles = titles.withColumn("genres", F.when(F.col("genres").isNotNull(), split_list(F.concat_ws(",", "genres"))))
+    found = core.answers_from_files_job(spark, root)
+    assert found.columns == list(core.ANSWER_COLUMNS)
+    assert rows_of(found) == rows_of(core.answer_rows(core.headline_answers(titles, ratings, people)))
+
+
 def test_damaged_file_is_refused_with_the_line(spark):
     folder = tempfile.mkdtemp(prefix="tsv-bad-")
     path = os.path.join(folder, "ratings.tsv")
