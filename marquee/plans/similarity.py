@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage
 from marquee.sources import catalogue as cat
 
 
@@ -83,45 +82,40 @@ FROM p WHERE shared / (na + nb - shared) >= 0.5
 
 # -- MinHash search ---------------------------------------------------------------
 
-def minhash_signatures(sets: DataFrame, hashes: int) -> DataFrame:
-    """Add ``sig``: for each of ``hashes`` seeded hash functions, the minimum over the set."""
+def _signature(ids: str, hashes: int) -> Column:
+    """For each of ``hashes`` seeded hash functions, the least value over a set."""
     def seeded(seed: int):
         return lambda x: F.xxhash64(x, F.lit(seed))
 
-    sig = F.array(*[F.array_min(F.transform("s", seeded(seed))) for seed in range(hashes)])
-    return sets.withColumn("sig", sig)
+    return F.array(*[F.array_min(F.transform(ids, seeded(seed))) for seed in range(hashes)])
 
 
-def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int = 24, hashes: int = 48) -> DataFrame:
+def similar_people_minhash(people: DataFrame, threshold: float = 0.5, bands: int = 14, hashes: int = 48) -> DataFrame:
     """Similar known-for sets found by MinHash banding, verified exactly.
 
     A band's key is the two ids that come first in that band's hash order, so
-    people who share one popular title only never meet.  Returns person_a <
-    person_b, the signature estimate of their similarity and the exact Jaccard
-    similarity; only pairs whose exact similarity reaches ``threshold`` are kept.
+    people who share one popular title only never meet.  Two sets of similarity
+    one half agree on a key with a chance of at least one sixth, and on one of
+    14 with more than 0.9.  Returns person_a < person_b, the signature estimate
+    of their similarity and the exact Jaccard similarity; only pairs whose exact
+    similarity reaches ``threshold`` are kept, and only they get signatures.
     """
-    sets = cut_lineage(minhash_signatures(known_for_sets(people), hashes))
+    sets = known_for_sets(people)
 
     def first_two(band: int) -> Column:
         return F.xxhash64(F.slice(F.array_sort(F.transform("s", lambda x: F.xxhash64(x, F.lit(band)))), 1, 2))
 
-    # Band rows carry only ids; sets and signatures are joined back to the
-    # (far fewer) candidate pairs.
+    # Band rows carry only ids; sets are joined back to the (far fewer) candidate pairs.
     banded = sets.select("nconst", F.posexplode(F.array(*[first_two(band) for band in range(bands)])).alias("band", "bucket"))
     left, right = (banded.select(F.col("nconst").alias(name), "band", "bucket") for name in ("person_a", "person_b"))
     pairs = left.join(right, ["band", "bucket"]).where("person_a < person_b").select("person_a", "person_b").distinct()
-    side_a = sets.select(F.col("nconst").alias("person_a"), F.col("s").alias("sa"), F.col("sig").alias("siga"))
-    side_b = sets.select(F.col("nconst").alias("person_b"), F.col("s").alias("sb"), F.col("sig").alias("sigb"))
-    joined = pairs.join(side_a, "person_a").join(side_b, "person_b")
-    equal = F.aggregate(F.arrays_zip("siga", "sigb"), F.lit(0),
-                        lambda acc, z: acc + F.when(z["siga"] == z["sigb"], 1).otherwise(0))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    scored = joined.select(
-        "person_a", "person_b",
-        (equal / F.lit(hashes)).alias("estimated_jaccard"),
-        (shared / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+    joined = pairs.join(sets.select(F.col("nconst").alias("person_a"), F.col("s").alias("sa")), "person_a").join(
+        sets.select(F.col("nconst").alias("person_b"), F.col("s").alias("sb")), "person_b"
     )
-    return scored.where(F.col("jaccard") >= threshold)
+    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    similar = joined.withColumn("jaccard", jaccard).where(F.col("jaccard") >= threshold)
+    equal = F.aggregate(F.zip_with(_signature("sa", hashes), _signature("sb", hashes), lambda a, b: a == b), F.lit(0), lambda n, same: n + same.cast("int"))
+    return similar.select("person_a", "person_b", (equal / F.lit(hashes)).alias("estimated_jaccard"), "jaccard")
 
 
 def similar_people_minhash_job(spark: SparkSession, root: str) -> DataFrame:
