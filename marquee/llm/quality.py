@@ -83,10 +83,8 @@ def text_statistics(texts: list[bytes], hashes: np.ndarray, counts: np.ndarray)
     ).astype(np.float32)
 
 
-def sample_features(labelled: DataFrame, rows: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Dense word values, statistics and labels of about ``rows`` texts."""
-    total = labelled.count()
-    sampled = labelled.sample(fraction=min(1.0, rows / total), seed=seed) if total > rows else labelled
+def labelled_features(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Dense word values, statistics and labels of the texts."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -105,7 +103,7 @@ def sample_features(labelled: DataFrame, rows: int, seed: int = 5) -> tuple[np.n
                 names=["label", "slots", "values", "statistics"],
             )
 
-    found = sampled.mapInArrow(features, "label double, slots array<int>, values array<float>, statistics array<float>").toArrow()
+    found = labelled.mapInArrow(features, "label double, slots array<int>, values array<float>, statistics array<float>").toArrow()
     words = np.zeros((found.num_rows, WORD_SLOTS), dtype=np.float32)
     for i, (slots, values) in enumerate(zip(found["slots"], found["values"])):
         words[i, slots.values.to_numpy()] = values.values.to_numpy()
@@ -113,13 +111,13 @@ def sample_features(labelled: DataFrame, rows: int, seed: int = 5) -> tuple[np.n
     return words, statistics, found["label"].to_numpy().astype(np.float32)
 
 
-def fit_quality(labelled: DataFrame, rows: int = 4000, rank: int = 6, steps: int = 250, rate: float = 0.03, decay: float = 1e-4) -> FactorisationMachine | None:
-    """Fit on at most about ``rows`` sampled rows of ``labelled`` (text, label 0 or 1).
+def fit_quality(labelled: DataFrame, rank: int = 6, steps: int = 250, rate: float = 0.03, decay: float = 1e-4) -> FactorisationMachine | None:
+    """Fit on the rows of ``labelled`` (text, label 0 or 1), a sample of bounded size such as ``labelled_texts`` draws.
 
     Both labels weigh the same in the fit up to the square root of their ratio.
     Rows without a label are left out; returns None if none is left.
     """
-    words, statistics, labels = sample_features(labelled.filter("label is not null").select("text", F.col("label").cast("double").alias("label")), rows)
+    words, statistics, labels = labelled_features(labelled.filter("label is not null").select("text", F.col("label").cast("double").alias("label")))
     if not len(labels):
         return None
     centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 1e-3
@@ -190,9 +188,18 @@ def keep_good_texts(docs: DataFrame, model: FactorisationMachine | None, thresho
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that have a quality label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``rows`` documents that have a quality label.
+
+    The sample is drawn from the ids alone, by their hash.  It is small enough to
+    be sent to where the texts are, so no text moves to meet its label.  One
+    text is taken of those that share an id.
+    """
+    known = labels.filter("quality is not null").select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    share = min(1.0, rows / max(1, known.count()))
+    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < round(share * (1 << 20)))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import read_documents
+from marquee.llm.text import read_documents, stored
 from marquee.session import checkpoint_root
 
 SPACE = r"[ \t-\r]"
@@ -193,12 +193,16 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_sound_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text and others), columns unchanged, that the rules keep."""
-    checkpoint_root(docs.sparkSession)
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    cutoffs = choose_cutoffs(text_counts(labelled.select(F.struct("doc_id", "quality").alias("doc_id"), "text")).select("doc_id.quality", *COUNTS)).checkpoint()
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return apply_rules(text_counts(rows), cutoffs).filter("kept").select("doc_id.*")
+    """The rows of ``docs`` (doc_id, text and others), columns unchanged, that the rules keep.
+
+    Rows are stored once with their counts, which serve both the choice of
+    cutoffs and the verdicts; only ids and counts move to meet the labels.  Null
+    and empty texts are rejected, as they have too few words; repeated rows stay.
+    """
+    counted = stored(text_counts(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")), "counted-texts")
+    labelled = counted.select("doc_id.doc_id", *COUNTS).join(labels.select("doc_id", "quality"), "doc_id")
+    cutoffs = choose_cutoffs(labelled).checkpoint()
+    return apply_rules(counted, cutoffs).filter("kept").select("doc_id.*")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
