@@ -261,9 +261,18 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
         own = labels.select(F.col("set_id").alias(column), F.col("label").alias("found"))
         return rows.join(own, column, "left").withColumn(to, F.coalesce("found", column)).drop("found")
 
-    tried = shared.select(*ordered("set_id", "first")).distinct()
-    links = stored(verify_pairs(tried, contents, width, percent), "links")
-    labels = connected(links)
+    def join_groups(labels: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """Labels after the similar ones of ``pairs`` are linked; sets linked before hang on their label alone."""
+        links = verify_pairs(pairs, contents, width, percent)
+        if labels is not None:
+            links = links.union(labels.filter("set_id != label").select("label", "set_id"))
+        return connected(links)
+
+    # One comparison for each set joins most near copies; of its other keys, only those that lead elsewhere are tried.
+    labels = join_groups(None, shared.groupBy("set_id").agg(F.min("first").alias("first")).select(*ordered("set_id", "first")))
+    sides = with_labels(with_labels(shared.select("set_id", "first").distinct(), labels, "set_id", "own"), labels, "first", "other")
+    labels = join_groups(labels, sides.filter("own != other").select(*ordered("set_id", "first")).distinct())
+
     # Keys whose members are not all connected yet.
     def apart(labels: DataFrame) -> DataFrame:
         rows = with_labels(members, labels, "set_id", "label")
@@ -278,15 +287,14 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
     weights = rows.join(crowds, "key").groupBy("set_id").agg(F.sum("n").alias("weight"))
     centres = rows.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", F.col("set_id").alias("hub"), F.col("label").alias("hub_label"))).alias("centre")).select("key", "centre.*")
     pairs = rows.join(centres, "key").filter("label != hub_label").select(*ordered("set_id", "hub")).distinct()
-    links = stored(links.union(verify_pairs(pairs, contents, width, percent)).distinct(), "links")
-    labels = connected(links)
+    labels = join_groups(labels, pairs)
     rows = apart(labels)
     if rows.isEmpty():
         return labels
     star = rows.select(F.col("set_id").alias("a"), F.first("set_id").over(every).alias("b"))
     clusters = connected(star).withColumnRenamed("label", "cluster")
     points = with_labels(clusters, labels, "set_id", "label").join(contents.select("set_id", "size", "point"), "set_id")
-    return connected(links.union(verify_pairs(tree_candidates(points, percent).distinct(), contents, width, percent)))
+    return join_groups(labels, tree_candidates(points, percent).distinct())
 
 
 def grouped_sets(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
