@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.text import byte_texts, name_windows, read_documents, text_blocks, word_hashes
 
+NAME_BYTES = 6
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -37,10 +38,25 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """64-bit values as one binary entry for each stretch that ``ends`` closes."""
-    offsets = np.concatenate([[0], ends * 8]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+def short_names(names: np.ndarray) -> np.ndarray:
+    """Names of which only the upper 48 bits count, for they travel as six bytes.
+
+    Windows are compared among those with the same inner run, whose 32 bits tell them apart as well.
+    """
+    return names & ~np.uint64(0xFFFF)
+
+
+def packed(names: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Short names as one binary entry for each stretch that ``ends`` closes."""
+    offsets = np.concatenate([[0], ends * NAME_BYTES]).astype(np.int32)
+    upper = np.ascontiguousarray(names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - NAME_BYTES :])
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(upper)])
+
+
+def unpacked(entries: list[bytes]) -> np.ndarray:
+    """The short names of all entries, one after the other."""
+    upper = np.frombuffer(b"".join(entries), np.uint8).reshape(-1, NAME_BYTES)
+    return np.pad(upper, ((0, 0), (8 - NAME_BYTES, 0))).view("<u8").ravel()
 
 
 def window_groups(docs: DataFrame, width: int) -> DataFrame:
@@ -50,7 +66,7 @@ def window_groups(docs: DataFrame, width: int) -> DataFrame:
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             hashes, counts = word_hashes(byte_texts(batch))
-            windows = name_windows(hashes, width)
+            windows = short_names(name_windows(hashes, width))
             inner = sliding_least(name_windows(hashes, inner_width), width - inner_width + 1)
             owner = np.repeat(np.arange(len(counts)), counts)
             # A window that runs on into the next text of the batch is none.
@@ -78,8 +94,8 @@ def later_windows(groups: DataFrame) -> DataFrame:
                 continue
             inner, ids = batch.column("inner").to_numpy(), batch.column("doc_id").to_numpy()
             column = batch.column("windows")
-            sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]) // 8
-            own = np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+            sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]) // NAME_BYTES
+            own = unpacked(column.to_pylist())
             row = np.repeat(np.arange(len(sizes)), sizes)
             if inner[0] != open_group:
                 open_windows, open_docs = open_windows[:0], open_docs[:0]
@@ -108,7 +124,7 @@ def with_repeats(docs: DataFrame, width: int) -> DataFrame:
 def repeated_words(text: bytes, repeats: list[bytes], width: int) -> np.ndarray:
     """Whether each word of a text lies in one of the repeated windows."""
     hashes, _ = word_hashes([text])
-    starts = np.flatnonzero(np.isin(name_windows(hashes, width), np.frombuffer(b"".join(repeats), np.uint64)))
+    starts = np.flatnonzero(np.isin(short_names(name_windows(hashes, width)), unpacked(repeats)))
     change = np.zeros(len(hashes) + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + width, -1)
