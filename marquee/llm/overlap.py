@@ -229,19 +229,20 @@ def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> D
 def connected(links: DataFrame) -> DataFrame:
     """``set_id`` and ``label``, the least set that links (a, b) lead to, of every linked set.
 
-    Each round hands labels to neighbours and then replaces every label by its
-    own label, so they travel in steps that double.  Each round is stored.
+    In each round every set joins its least neighbour, and that one's.  Links
+    within what has joined are dropped, so later rounds have few left.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("set_id")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
-    while True:
-        near = both.join(labels.withColumnRenamed("set_id", "b"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("label").alias("near"))
-        own = labels.select(F.col("set_id").alias("label"), F.col("label").alias("own"))
-        moved = labels.join(near, "set_id").join(own, "label").select("set_id", F.least("near", "own").alias("label"), (F.least("near", "own") < F.col("label")).alias("moved"))
-        moved = stored(moved, "labels")
-        labels = moved.select("set_id", "label")
-        if moved.filter("moved").isEmpty():
-            return labels
+    links = stored(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct(), "links")
+    labels = links.select(F.col("a").alias("set_id"), F.col("a").alias("label")).distinct()
+    while not links.isEmpty():
+        nearest = links.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("old"), F.least("a", "near").alias("near"))
+        further = nearest.select(F.col("old").alias("near"), F.col("near").alias("new"))
+        moves = stored(nearest.join(further, "near").select("old", "new"), "moves")
+        labels = labels.join(moves, F.col("label") == F.col("old"), "left").select("set_id", F.coalesce("new", "label").alias("label"))
+        for end in ("a", "b"):
+            links = links.join(moves.withColumnRenamed("old", end), end).drop(end).withColumnRenamed("new", end)
+        links = stored(links.filter("a != b").distinct(), "links")
+    return stored(labels, "labels")
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -268,10 +269,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
             links = links.union(labels.filter("set_id != label").select("label", "set_id"))
         return connected(links)
 
-    # One comparison for each set joins most near copies; of its other keys, only those that lead elsewhere are tried.
-    labels = join_groups(None, shared.groupBy("set_id").agg(F.min("first").alias("first")).select(*ordered("set_id", "first")))
-    sides = with_labels(with_labels(shared.select("set_id", "first").distinct(), labels, "set_id", "own"), labels, "first", "other")
-    labels = join_groups(labels, sides.filter("own != other").select(*ordered("set_id", "first")).distinct())
+    labels = join_groups(None, shared.select(*ordered("set_id", "first")).distinct())
 
     # Keys whose members are not all connected yet.
     def apart(labels: DataFrame) -> DataFrame:
