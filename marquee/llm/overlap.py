@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import byte_texts, mix, name_windows, read_documents, stored, text_blocks, word_hashes
+from marquee.llm.text import Steps, byte_texts, mix, name_windows, read_documents, stored, text_blocks, word_hashes
 
 COORDINATES = 192
 PAGE = 512
@@ -184,25 +184,29 @@ def verify_pairs(pairs: DataFrame, contents: DataFrame, width: int, percent: int
     return near.join(side("a", "text"), "a").join(side("b", "text"), "b").mapInArrow(compare, "a long, b long")
 
 
-def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> DataFrame:
+def tree_candidates(points: DataFrame, percent: int, steps: Steps, page_size: int = PAGE) -> DataFrame:
     """Pairs (a, b) of ``points`` in one cluster, with different labels, whose counts allow enough overlap.
 
     ``points`` has ``set_id``, ``label``, ``cluster``, ``size`` and ``point``.
-    Each cluster's points are the leaves of an R-tree: sorted by size, cut into
-    pages and described by the largest coordinates of each page.  Page pairs
+    Each cluster's points are the leaves of an R-tree: dealt by size into pages
+    of about ``page_size`` and described by the largest coordinates of each page.  Page pairs
     whose largest coordinates rule out enough overlap are skipped; the others
     are compared point by point within a task, so that no row is made for a
     pair that the counts rule out.
     """
-    place = F.row_number().over(Window.partitionBy("cluster").orderBy("size", "set_id")) - 1
+    # Places follow from how many sets of a cluster have each size, so no task orders a whole cluster.
+    sizes = points.groupBy("cluster", "size").agg(F.count("*").alias("alike"))
+    smaller = F.sum("alike").over(Window.partitionBy("cluster").orderBy("size")) - F.col("alike")
+    placed = points.join(sizes.withColumn("smaller", smaller), ["cluster", "size"])
+    place = F.col("smaller") + F.col("alike") * F.pmod(F.xxhash64("set_id"), F.lit(1 << 20)) / (1 << 20)
     entry = F.struct("set_id", "label", "size", "point")
     corner = F.array(*(F.max(F.get("point", F.lit(i))) for i in range(COORDINATES)))
     pages = (
-        points.withColumn("page", F.floor(place / page_size))
+        placed.withColumn("page", F.floor(place / page_size))
         .groupBy("cluster", "page")
         .agg(F.collect_list(entry).alias("entries"), corner.alias("corner"), F.min("size").alias("least"), F.max("size").alias("most"))
     )
-    pages = stored(pages, "pages")
+    pages = steps.store(pages, "pages")
     one, other = (pages.select("cluster", *(F.col(name).alias(f"{side}_{name}") for name in pages.columns[1:])) for side in ("a", "b"))
     bound = F.aggregate(F.zip_with("a_corner", "b_corner", lambda a, b: F.least(a, b)), F.lit(0), lambda total, least: total + least)
     # Pages are in order of size, so b's smallest set is no smaller than a's.
@@ -226,34 +230,38 @@ def tree_candidates(points: DataFrame, percent: int, page_size: int = PAGE) -> D
     return met.mapInArrow(compare, "a long, b long")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, result: Steps) -> DataFrame:
     """``set_id`` and ``label``, the least set that links (a, b) lead to, of every linked set.
 
     In each round every set joins its least neighbour, and that one's.  Links
-    within what has joined are dropped, so later rounds have few left.
+    within what has joined are dropped, so later rounds have few left.  The
+    labels are stored as a step of ``result``.
     """
-    links = stored(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct(), "links")
+    steps = Steps(links.sparkSession)
+    links = steps.store(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct(), "links")
     labels = links.select(F.col("a").alias("set_id"), F.col("a").alias("label")).distinct()
     while not links.isEmpty():
         nearest = links.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("old"), F.least("a", "near").alias("near"))
         further = nearest.select(F.col("old").alias("near"), F.col("near").alias("new"))
-        moves = stored(nearest.join(further, "near").select("old", "new"), "moves")
+        moves = steps.store(nearest.join(further, "near").select("old", "new"), "moves")
         labels = labels.join(moves, F.col("label") == F.col("old"), "left").select("set_id", F.coalesce("new", "label").alias("label"))
         for end in ("a", "b"):
             links = links.join(moves.withColumnRenamed("old", end), end).drop(end).withColumnRenamed("new", end)
-        links = stored(links.filter("a != b").distinct(), "links")
-    return stored(labels, "labels")
+        links = steps.store(links.filter("a != b").distinct(), "links")
+    labels = result.store(labels, "labels")
+    steps.clear()
+    return labels
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, steps: Steps) -> DataFrame:
     """``set_id`` and ``label``, equal for connected sets, of all sets linked to another one."""
     every = Window.partitionBy("key").orderBy("set_id")
     # The first set of a key stands for it; keys with no second set drop out.
     shared = key_rows(sets).withColumn("first", F.first("set_id").over(every)).filter("set_id != first").distinct()
-    shared = stored(shared, "shared-keys")
+    shared = steps.store(shared, "shared-keys")
     members = shared.select("key", "set_id").union(shared.select("key", F.col("first").alias("set_id")).distinct())
     chosen = sets.select("first.row_name", "set_id").join(members.select("set_id").distinct(), "set_id")
-    contents = stored(set_contents(docs, chosen, width), "contents")
+    contents = steps.store(set_contents(docs, chosen, width), "contents")
 
     def ordered(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -267,32 +275,33 @@ def link_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
         links = verify_pairs(pairs, contents, width, percent)
         if labels is not None:
             links = links.union(labels.filter("set_id != label").select("label", "set_id"))
-        return connected(links)
+        return connected(links, steps)
 
     labels = join_groups(None, shared.select(*ordered("set_id", "first")).distinct())
 
     # Keys whose members are not all connected yet.
     def apart(labels: DataFrame) -> DataFrame:
         rows = with_labels(members, labels, "set_id", "label")
-        split = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("key")
-        return stored(rows.join(split, "key"), "apart")
+        split = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("set_id").alias("first"), F.count("*").alias("n"))
+        return steps.store(rows.join(split.filter("low != high").drop("low", "high"), "key"), "apart")
 
     rows = apart(labels)
     if rows.isEmpty():
         return labels
     # Compare with each key's most central member: the original of many near copies shares the most keys with them.
-    crowds = rows.groupBy("key").agg(F.count("*").alias("n"))
-    weights = rows.join(crowds, "key").groupBy("set_id").agg(F.sum("n").alias("weight"))
+    weights = rows.groupBy("set_id").agg(F.sum("n").alias("weight"))
     centres = rows.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", F.col("set_id").alias("hub"), F.col("label").alias("hub_label"))).alias("centre")).select("key", "centre.*")
     pairs = rows.join(centres, "key").filter("label != hub_label").select(*ordered("set_id", "hub")).distinct()
     labels = join_groups(labels, pairs)
     rows = apart(labels)
     if rows.isEmpty():
         return labels
-    star = rows.select(F.col("set_id").alias("a"), F.first("set_id").over(every).alias("b"))
-    clusters = connected(star).withColumnRenamed("label", "cluster")
+    # A set hangs on the least first set among its own few keys, and that one on the others: many sets repeat these links.
+    star = rows.select("set_id", "first", F.min("first").over(Window.partitionBy("set_id")).alias("least"))
+    links = star.select(F.col("set_id").alias("a"), F.col("least").alias("b")).union(star.select("first", "least")).distinct()
+    clusters = connected(links, steps).withColumnRenamed("label", "cluster")
     points = with_labels(clusters, labels, "set_id", "label").join(contents.select("set_id", "size", "point"), "set_id")
-    return join_groups(labels, tree_candidates(points, percent).distinct())
+    return join_groups(labels, tree_candidates(points, percent, steps).distinct())
 
 
 def grouped_sets(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -300,7 +309,9 @@ def grouped_sets(docs: DataFrame, signed: DataFrame, width: int, percent: int) -
     # Rows without an id come last.  Only the step that spreads the keys reads them from here, so they are not stored again.
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_name")).alias("first")
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(first, F.first("keys").alias("keys"))
-    labels = link_sets(docs, sets, width, percent)
+    steps = Steps(docs.sparkSession)
+    labels = stored(link_sets(docs, sets, width, percent, steps), "set-labels")
+    steps.clear()
     return sets.select("set_id", "first").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
 
 
@@ -330,8 +341,9 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     signed = stored(sign_documents(docs, width, percent), "signed")
     kept = grouped_sets(docs, signed, width, percent).groupBy("label").agg(F.min("first").alias("first")).select("first.row_name")
     has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    texts = docs.filter(has_words).withColumn("row_name", row_name()).join(kept, "row_name", "left_semi")
-    return texts.dropDuplicates(["row_name"]).drop("row_name").unionByName(docs.filter(~has_words))
+    # Whole rows travel in one column, so their own names clash with nothing.
+    texts = docs.filter(has_words).select(F.struct(*docs.columns).alias("row"), row_name()).join(kept, "row_name", "left_semi")
+    return texts.dropDuplicates(["row_name"]).select("row.*").unionByName(docs.filter(~has_words))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,8 @@ def test_one_of_each_group_stays(docs, empty):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 3, 4, 5, 6, 8, 8, 10, 12, 13])
     assert overlap.keep_one_of_each(empty).count() == 0
+    named = docs.withColumn("row_name", F.lit("own")).withColumn("row", F.lit(1))
+    assert overlap.keep_one_of_each(named, 3, 90).filter("row_name = 'own' AND row = 1").count() == 11
 
 
 def test_texts_that_share_an_id_are_judged_each(spark):
