@@ -1,10 +1,12 @@
 """Packing of tokenised documents into sequences of bounded length.
 
 Documents are cut into full sequences and a remainder.  Remainders are gathered
-into groups, and each group is divided among windows by Karmarkar-Karp multiway
-differencing, which gives near-equal windows; if one exceeds the capacity, the
-group is divided again among more windows.  Every task packs what it reads, so
-nothing is shuffled.
+into groups, and each group is divided whole among windows by Karmarkar-Karp
+multiway differencing, which gives near-equal windows; if one exceeds the
+capacity, the group is divided again among more windows.  The emptiest windows
+are then taken apart, and their documents are cut to fill the others, which adds
+at most one piece to a window.  Every task packs what it reads, so nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from marquee.llm.text import read_documents, text_blocks
 
 CAPACITY = 1024
 GROUP_WINDOWS = 16
-SMALLEST_CUT = 2
 # The same matches as the usual byte-level pattern, written so that the matcher never backtracks.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -69,6 +70,29 @@ def pack_group(sizes: list[int], capacity: int = CAPACITY) -> list[list[int]]:
         ways += 1
 
 
+def full_windows(sizes: list[int], capacity: int = CAPACITY) -> tuple[list[list[tuple[int, int, int]]], list[tuple[int, int, int]]]:
+    """As many full windows as the items allow, and what is left over, less than a window.
+
+    Both hold cuts (item, start, length).
+    """
+    windows = sorted(pack_group(sizes, capacity), key=lambda window: -sum(sizes[i] for i in window))
+    number = sum(sizes) // capacity
+    loose = [(i, 0, sizes[i]) for window in windows[number:] for i in window]
+    full = []
+    for window in windows[:number]:
+        cuts = [(i, 0, sizes[i]) for i in window]
+        gap = capacity - sum(sizes[i] for i in window)
+        while gap:
+            item, start, length = loose.pop()
+            taken = min(gap, length)
+            cuts.append((item, start, taken))
+            gap -= taken
+            if taken < length:
+                loose.append((item, start + taken, length - taken))
+        full.append(cuts)
+    return full, loose
+
+
 def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``capacity`` tokens.
 
@@ -80,56 +104,55 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    # One token of room in each window lets differencing fit without an extra one.
-    group_tokens = GROUP_WINDOWS * (capacity - 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(path)
         numbers = count(TaskContext.get().partitionId() << 36)
         rows: list[tuple] = []
+        # Parts of documents (doc_id, doc_tokens, start, ids) that no sequence holds yet.
         waiting: list[tuple] = []
-        waiting_tokens = 0
 
-        def place(pieces: list[tuple]) -> None:
+        def place(parts: list[tuple]) -> None:
             number, offset = next(numbers), 0
-            for piece in pieces:
-                rows.append((*piece, number, offset))
-                offset += piece[2]
+            for doc_id, doc_tokens, start, ids in parts:
+                rows.append((doc_id, start, len(ids), zlib.crc32(ids), doc_tokens, number, offset))
+                offset += len(ids)
 
         def place_waiting() -> None:
-            for window in pack_group([piece[2] for piece in waiting], capacity):
-                place([waiting[i] for i in window])
-            waiting.clear()
+            def part(item: int, start: int, length: int) -> tuple:
+                doc_id, doc_tokens, first, ids = waiting[item]
+                return doc_id, doc_tokens, first + start, ids[start : start + length]
+
+            full, loose = full_windows([len(ids) for *_, ids in waiting], capacity)
+            for cuts in full:
+                place([part(*cut) for cut in cuts])
+            waiting[:] = [part(*cut) for cut in loose]
 
         def written(id_type: pa.DataType) -> pa.RecordBatch:
             columns = list(zip(*rows)) or [()] * len(names)
             rows.clear()
             return pa.RecordBatch.from_arrays([pa.array(columns[0], id_type), *(pa.array(own, pa.int64()) for own in columns[1:])], names=names)
 
-        id_type = None
+        id_type, waiting_tokens = None, 0
         for batch in text_blocks(batches):
             id_type = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
-                start = 0
-                while start < len(ids):
-                    left = len(ids) - start
-                    # Cuts get finer as a group fills up: its last small pieces even out the windows.
-                    room = group_tokens - waiting_tokens
-                    length = capacity if left >= capacity else min(left, room, max(SMALLEST_CUT, room // GROUP_WINDOWS))
-                    piece = (doc_id, start, length, zlib.crc32(ids[start : start + length]), len(ids))
-                    start += length
-                    if length == capacity:
-                        place([piece])
-                        continue
-                    waiting.append(piece)
-                    waiting_tokens += length
-                    if waiting_tokens == group_tokens:
-                        place_waiting()
-                        waiting_tokens = 0
+                rest = len(ids) % capacity
+                for start in range(0, len(ids) - rest, capacity):
+                    place([(doc_id, len(ids), start, ids[start : start + capacity])])
+                if rest:
+                    # A copy, so that long documents don't stay in memory for their last few tokens.
+                    waiting.append((doc_id, len(ids), len(ids) - rest, ids[-rest:].copy()))
+                    waiting_tokens += rest
+                if waiting_tokens >= GROUP_WINDOWS * capacity:
+                    place_waiting()
+                    waiting_tokens = sum(len(ids) for *_, ids in waiting)
             yield written(id_type)
         if waiting:
             place_waiting()
+            if waiting:
+                place(waiting)
             yield written(id_type)
 
     return docs.select("doc_id", "text").mapInArrow(pack, schema)

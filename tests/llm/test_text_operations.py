@@ -103,6 +103,23 @@ def test_differencing_balances_and_window_count_rises():
     assert len(packing.pack_group([6, 6, 6], capacity=10)) == 3
 
 
+@pytest.mark.parametrize("sizes", [[6, 6, 6], [3], [10], [9] * 20, [1] * 25, list(range(1, 10)) * 4])
+def test_windows_are_filled_with_few_cuts(sizes):
+    full, loose = packing.full_windows(sizes, capacity=10)
+    assert all(sum(length for *_, length in cuts) == 10 for cuts in full) and sum(length for *_, length in loose) < 10
+    assert sorted((i, at) for cuts in [*full, loose] for i, start, length in cuts for at in range(start, start + length)) == [(i, at) for i, n in enumerate(sizes) for at in range(n)]
+    assert sum(map(len, full)) + len(loose) <= len(sizes) + len(full)
+
+
+def test_packing_leaves_little_padding_and_few_pieces(spark):
+    rng = np.random.default_rng(5)
+    texts = [(i if i % 50 else None, " ".join(["word"] * int(n))) for i, n in enumerate(rng.integers(1, 1500, 400))]
+    rows = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), BPE).collect()
+    sequences = len({r.sequence_id for r in rows})
+    assert sequences == -(-sum(r.length for r in rows) // 1024)
+    assert len(rows) <= len(texts) + 2 * sequences
+
+
 def removed_words(texts: list[tuple], width: int) -> Counter:
     first: dict[tuple, int] = {}
     for i, text in texts:
