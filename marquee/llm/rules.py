@@ -4,7 +4,9 @@ Texts are described by a few ratios.  Labelled documents decide where to cut
 each ratio, separately for short, middling and long texts: the strictest cutoff
 is taken for which an exact binomial test shows that it rejects at most a small
 share of good documents.  The tests are corrected for their number, so all
-chosen cutoffs hold together with the stated confidence.
+chosen cutoffs hold together with the stated confidence.  The share holds for
+each ratio: a text is rejected if one of the four exceeds its cutoff, so together
+they may reject up to four times that share.
 """
 
 from __future__ import annotations
