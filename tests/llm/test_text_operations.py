@@ -339,3 +339,27 @@ def test_chats_of_all_layouts_read_back(spark):
         assert row.loss_texts == [text for role, text in turns if role == "assistant"]
     with pytest.raises(ValueError):
         chat.canonical_turns(layouts[2].withColumn("other", F.lit(1)))
+
+
+def test_chat_digests_match_brute_force(spark):
+    # Made-up chats: control strings inside texts, null and empty texts, astral characters, repeated rows, an empty table.
+    said = [
+        (1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]"),
+        (2, 0, "system", None), (2, 1, "user", "a\\b"), (2, 2, "assistant", "𝄞 first\n"), (2, 3, "user", ""), (2, 4, "assistant", "second"),
+        (3, 0, "assistant", "twice"), (3, 0, "assistant", "twice"), (4, 0, "user", "x" * 300_000),
+    ]
+    rows = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    digests = chat.chat_digests(chat.format_chats(chat.canonical_turns(chat.group_turns(rows))))
+    expected = set()
+    for conv in {row[0] for row in said}:
+        own = [(role, text or "") for i, _, role, text in said if i == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        every = "".join(f"{role}\n{text}\n" for role, text in own)
+        expected.add((conv, len(own), hashlib.sha256(every.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()))
+    assert {tuple(r)[:5] for r in digests.collect()} == expected
+    assert chat.chat_digests(chat.format_chats(chat.canonical_turns(chat.group_turns(rows.limit(0))))).count() == 0
+
+
+def test_nearest_codes_of_an_empty_table(spark):
+    coded = hamming.binary_codes(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    assert hamming.nearest_neighbours(coded, coded, 3).count() == 0
