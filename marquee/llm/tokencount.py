@@ -3,7 +3,8 @@
 A chunk's tokens near its end may differ from those of the whole text.  The
 next chunk therefore starts earlier, and the two are spliced where both put a
 token boundary at a place that no token can span: a space between two other
-characters.  If the overlap holds no such place, it is widened.
+characters, or a change between letters, digits and punctuation.  If the overlap
+holds no such place, it is widened.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +28,11 @@ LONGEST_CACHED = 64
 # What str.isspace and re count as white space but Unicode's property does not.
 _SOLID = r"[\S\x1c-\x1f]"
 _RUNS = re.compile(rf" ?{_SOLID}+|[^\S\x1c-\x1f]+(?!{_SOLID})|[^\S\x1c-\x1f]+")
-_BREAK = re.compile(rf"(?<={_SOLID}) (?={_SOLID})")
+# An apostrophe may belong to the letters after it.
+_BREAK = regex.compile(
+    rf"(?<={_SOLID}) (?={_SOLID})"
+    r"|(?<=\p{L})(?=[\p{N}\p{P}\p{S}])|(?<=\p{N})(?=[\p{L}\p{P}\p{S}])|(?<=[\p{P}\p{S}])(?<!')(?=[\p{L}\p{N}])"
+)
 
 
 class TokenCounter:
@@ -34,15 +40,20 @@ class TokenCounter:
 
     That pre-tokeniser starts a new token at every single space between two
     other characters, so runs between such spaces are counted once and
-    remembered.  Texts with one of the file's added tokens go to the library
-    whole, because those are matched before any splitting.
+    remembered.  The file's added tokens are matched before any splitting:
+    ordinary texts that hold one go to the library whole, and huge ones are
+    divided there first.
     """
 
     def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        tokens = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in tokens]
+        # Tokens that take in spaces or need word borders can't be told from their text alone.
+        plain = not any(token.lstrip or token.rstrip or token.single_word for token in tokens)
+        self.divider = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if self.added and plain else None
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] = {}
 
@@ -66,9 +77,19 @@ class TokenCounter:
         return {start: i for i, (start, _) in reversed(list(enumerate(encoded.offsets)))} | {len(text): len(encoded)}
 
     def count_huge(self, text: str) -> int:
-        """Token count of one text, holding the tokens of two chunks at a time."""
-        if any(token in text for token in self.added):
+        """Token count of one text of any length."""
+        if not any(token in text for token in self.added):
+            return self._count_part(text)
+        if self.divider is None:
             return len(self.tokenizer.encode(text, add_special_tokens=False))
+        total, start = 0, 0
+        for match in self.divider.finditer(text):
+            total += self._count_part(text[start : match.start()]) + 1
+            start = match.end()
+        return total + self._count_part(text[start:])
+
+    def _count_part(self, text: str) -> int:
+        """Token count of a text without added tokens, holding the tokens of two chunks at a time."""
         total, start, end, overlap = 0, 0, self.chunk, self.overlap
         left = None
         while end + overlap < len(text):

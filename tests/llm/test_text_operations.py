@@ -363,3 +363,18 @@ def test_chat_digests_match_brute_force(spark):
 def test_nearest_codes_of_an_empty_table(spark):
     coded = hamming.binary_codes(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert hamming.nearest_neighbours(coded, coded, 3).count() == 0
+
+
+def test_huge_texts_without_spaces_are_counted_by_chunks():
+    rng = np.random.default_rng(8)
+    pieces = ["東京都に行く", "。", "、", "ab", "It's", "don't", "''s", "'ll", "2024", "½", "é", "!?", "<|endoftext|>", "\n", "  ", " x", "€", "𝄞"]
+    counter = tokencount.TokenCounter(BPE, chunk=60, overlap=8)
+    for _ in range(300):
+        text = "".join(rng.choice(pieces, 120))
+        assert counter.count_huge(text) == len(counter.tokenizer.encode(text, add_special_tokens=False))
+    # Punctuation is enough to keep chunks short.
+    counter, longest, starts = tokencount.TokenCounter(BPE), [], tokencount.TokenCounter._starts
+    counter._starts = lambda text: longest.append(len(text)) or starts(counter, text)
+    text = "東京都に行く、そして帰る。" * 20_000
+    assert counter.count_huge(text) == len(counter.tokenizer.encode(text, add_special_tokens=False))
+    assert max(longest) <= tokencount.CHUNK + tokencount.OVERLAP
