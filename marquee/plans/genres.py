@@ -184,13 +184,17 @@ FROM f GROUP BY genre
 
 
 def rating_vote_correlation_by_genre(titles: DataFrame, ratings: DataFrame, min_facts: int = 3) -> DataFrame:
-    """Per genre with enough facts: sample Pearson correlation of rating and log10(votes)."""
+    """Per genre with enough facts: sample Pearson correlation of rating and log10(votes).
+
+    It is put together from covariance and deviations, as ``corr`` fails in ANSI
+    mode where all ratings or all votes of a genre are equal.
+    """
     facts = per_genre(rated_titles(titles, ratings, ["genres"], required=("genres",)))
     x = F.col("average_rating").cast("double")
     y = F.log10("num_votes")
     out = facts.groupBy("genre").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.corr(x, y).alias("_r"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"),
         (F.min(x) == F.max(x)).alias("_flat_x"),
         (F.min("num_votes") == F.max("num_votes")).alias("_flat_y"),
     )

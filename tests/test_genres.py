@@ -77,3 +77,12 @@ def test_nearest_rank_percentiles_small(spark):
     got = rows_of(genres.runtime_percentiles_by_genre(fx.titles(spark, rows)))
     # n = 6: median is the 3rd value (3), the 90th percentile the 6th (5).
     assert got == [("Drama", 6, 3, 5)]
+
+
+def test_correlation_is_null_where_a_genre_has_equal_ratings_or_votes(spark):
+    rows = {"Flat": [(5.0, 10), (5.0, 100), (5.0, 1000)], "Even": [(4.0, 10), (5.0, 10), (6.0, 10)],
+            "Rising": [(4.0, 10), (5.0, 100), (6.0, 1000)]}
+    titles = [(f"{genre}{i}", "movie", None, None, 0, None, None, None, genre) for genre in rows for i in range(3)]
+    ratings = [(f"{genre}{i}", *values[i]) for genre, values in rows.items() for i in range(3)]
+    found = genres.rating_vote_correlation_by_genre(fx.titles(spark, titles), fx.ratings(spark, ratings))
+    assert rows_of(found) == [("Even", 3, None), ("Flat", 3, None), ("Rising", 3, 1.0)]
