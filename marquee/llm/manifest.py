@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import read_documents, stored
+from marquee.llm.text import read_documents
+from marquee.session import stored
 
 FANOUT = 2
 BLOCK_LEVELS = 8

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import Steps, byte_texts, mix, name_windows, read_documents, stored, text_blocks, word_hashes
+from marquee.llm.text import byte_texts, mix, name_windows, read_documents, text_blocks, word_hashes
+from marquee.session import Steps, stored
 
 COORDINATES = 192
 PAGE = 512

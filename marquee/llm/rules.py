@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import read_documents, stored
+from marquee.llm.text import read_documents
+from marquee.session import stored
 from marquee.session import checkpoint_root
 
 SPACE = r"[ \t-\r]"

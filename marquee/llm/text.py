@@ -15,8 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import scratch_path
-
 BLOCK_BYTES = 4 << 20
 
 
@@ -25,36 +23,6 @@ def read_documents(spark: SparkSession, folder: str, table: str = "documents") -
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new table in the shared checkpoint folder, and read from there.
-
-    Like a checkpoint, but compressed by column and with sizes that the planner knows.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-class Steps:
-    """Tables that only the next steps of one job read; ``clear`` removes them once its result is stored."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self.paths: list[str] = []
-
-    def store(self, df: DataFrame, label: str) -> DataFrame:
-        """Like ``stored``, for a table to be removed."""
-        self.paths.append(scratch_path(self.spark, label))
-        df.write.parquet(self.paths[-1])
-        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
-
-    def clear(self) -> None:
-        sc = self.spark.sparkContext
-        while self.paths:
-            path = sc._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
-            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def id_remainder(column: str, divisor: int) -> Column:
     """CRC-32 of an id written as text, modulo ``divisor``; a stable way to split rows into folds.
 

@@ -9,6 +9,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
+from marquee.operators.graph import bipartite_components
 from marquee.plans import crew, graphs, similarity
 from tests.conftest import assert_matches_sql, data_dir, rows_of, sort_rows
 
@@ -155,3 +156,14 @@ def test_long_known_for_lists_match_brute_force(spark):
         (a, b) for a, b in combinations(sorted(sets), 2) if 2 * len(set(sets[a]) & set(sets[b])) >= len(set(sets[a]) | set(sets[b]))
     }
     assert got == expected and ("a", "b") in got
+
+
+def test_groups_of_a_long_chain_a_ring_and_a_star(spark):
+    # Made-up links: neighbours in a chain and in a ring share a title each, and all of a star share one.
+    chain = [(f"c{i:04d}", f"t{j}") for i in range(700) for j in (i, i + 1)]
+    ring = [(f"r{i:02d}", f"u{j % 50}") for i in range(50) for j in (i, i + 1)]
+    star = [(f"s{i:03d}", "hub") for i in range(300)] + [("alone", "v")]
+    links = spark.createDataFrame(chain + ring + star + star[:5], "nconst string, tconst string")
+    found = {tuple(r) for r in bipartite_components(links, "nconst", "tconst").collect()}
+    expected = {(p, "c0000", 700) for p, _ in chain} | {(p, "r00", 50) for p, _ in ring} | {(p, "s000", 300) for p, _ in star[:300]}
+    assert found == expected | {("alone", "alone", 1)}
