@@ -30,8 +30,14 @@ def _titles_people(spark, root):
 
 
 def known_for_pairs(people: DataFrame) -> DataFrame:
-    """Distinct (nconst, tconst) pairs from the known-for lists."""
-    return people.select("nconst", F.explode(F.array_distinct("known_for_titles")).alias("tconst")).distinct()
+    """Distinct (nconst, tconst) pairs from the known-for lists.
+
+    A person's rows meet before their lists are expanded: pairs hardly ever
+    repeat, so a table of all pairs in each task would only cost memory.
+    """
+    lists = people.where(F.size("known_for_titles") > 0).select("nconst", "known_for_titles").repartition("nconst")
+    merged = lists.groupBy("nconst").agg(F.array_distinct(F.flatten(F.collect_set("known_for_titles"))).alias("titles"))
+    return merged.select("nconst", F.explode("titles").alias("tconst"))
 
 
 # -- names ------------------------------------------------------------------------
@@ -327,7 +333,8 @@ def most_known_for_titles(titles: DataFrame, people: DataFrame, k: int = 100) ->
     """The ``k`` title ids in the most people's known-for lists (unknown ids included)."""
     counts = known_for_pairs(people).groupBy("tconst").agg(F.count(F.lit(1)).alias("people"))
     top = top_k(counts, [F.desc("people"), F.asc("tconst")], k)
-    names = titles.select("tconst", "primary_title").dropDuplicates(["tconst"])
+    # Only the titles found are reduced to one row each, not the whole table.
+    names = titles.select("tconst", "primary_title").join(top.select("tconst"), "tconst", "left_semi").dropDuplicates(["tconst"])
     return top.join(names, "tconst", "left").select(
         F.col("place").cast("int"), "tconst", "primary_title", "people"
     )
