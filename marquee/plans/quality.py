@@ -39,32 +39,37 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def dangling_reference_report(
     titles: DataFrame, ratings: DataFrame, crew: DataFrame, people: DataFrame
 ) -> DataFrame:
-    """Per referring column: references, dangling references, distinct dangling values."""
+    """Per referring column: references, dangling references, distinct dangling values.
 
-    def refs(df, reference, column, target, is_list):
-        value = F.explode(column) if is_list else F.col(column)
-        return df.select(F.lit(reference).alias("reference"), F.lit(target).alias("target"), value.alias("value"))
+    References and existing ids meet in one aggregation by id, without a join.
+    """
+
+    def ids(df: DataFrame, value: F.Column, is_title: bool, reference: str | None = None) -> DataFrame:
+        return df.select(F.lit(is_title).alias("is_title"), value.alias("value"), F.lit(reference).cast("string").alias("reference"))
 
-    references = reduce(
+    mentions = reduce(
         DataFrame.unionByName,
         [
-            refs(ratings, "title_ratings.tconst", "tconst", "title", False),
-            refs(crew, "title_crew.tconst", "tconst", "title", False),
-            refs(crew, "title_crew.directors", "directors", "person", True),
-            refs(crew, "title_crew.writers", "writers", "person", True),
-            refs(people, "name_basics.known_for_titles", "known_for_titles", "title", True),
+            ids(ratings, F.col("tconst"), True, "title_ratings.tconst"),
+            ids(crew, F.col("tconst"), True, "title_crew.tconst"),
+            ids(crew, F.explode("directors"), False, "title_crew.directors"),
+            ids(crew, F.explode("writers"), False, "title_crew.writers"),
+            ids(people, F.explode("known_for_titles"), True, "name_basics.known_for_titles"),
+            ids(titles, F.col("tconst"), True),
+            ids(people, F.col("nconst"), False),
         ],
     ).where(F.col("value").isNotNull())
-    per_value = references.groupBy("reference", "target", "value").agg(F.count(F.lit(1)).alias("n"))
-    keys = titles.select(F.lit("title").alias("target"), F.col("tconst").alias("value")).unionByName(
-        people.select(F.lit("person").alias("target"), F.col("nconst").alias("value"))
-    ).distinct().withColumn("found", F.lit(True))
-    resolved = per_value.join(keys, ["target", "value"], "left")
-    dangling = F.col("found").isNull()
+    numbers = {f"n{i}": reference for i, reference in enumerate(REFERENCES)}
+    per_value = mentions.groupBy("is_title", "value").agg(
+        F.max(F.col("reference").isNull()).alias("found"),
+        *[F.count(F.when(F.col("reference") == reference, 1)).alias(n) for n, reference in numbers.items()],
+    )
+    counted = F.array(*[F.struct(F.lit(reference).alias("reference"), F.col(n).alias("n")) for n, reference in numbers.items()])
+    resolved = per_value.select("found", F.inline(counted)).where("n > 0")
     counts = resolved.groupBy("reference").agg(
         F.sum("n").alias("reference_count"),
-        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("dangling"),
-        F.count(F.when(dangling, 1)).alias("distinct_dangling"),
+        F.sum(F.when(~F.col("found"), F.col("n"))).alias("dangling"),
+        F.count(F.when(~F.col("found"), 1)).alias("distinct_dangling"),
     )
     spark = titles.sparkSession
     names = spark.createDataFrame([(r,) for r in REFERENCES], "reference string")
