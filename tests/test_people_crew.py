@@ -141,3 +141,11 @@ def test_find_titles_by_name_by_hand(spark, which):
 
     got = people.find_titles_by_name(cat.title_basics(spark, root), cat.title_ratings(spark, root), phrase=common)
     assert rows_of(got) == sort_rows(expected)
+
+
+def test_top_people_count_each_title_once_per_genre(spark):
+    # Made-up rows: a title with a repeated genre, and a person on two rows with different lists.
+    titles = [(t, "movie", None, None, 0, None, None, None, g) for t, g in [("t1", "Crime,Crime"), ("t2", "Crime,War"), ("t3", None)]]
+    known = [("p1", "A", None, None, None, "t1,t1,t3"), ("p1", "A", None, None, None, "t1,t2"), ("p2", "B", None, None, None, "t1")]
+    found = people.genre_top_people(fx.titles(spark, titles), fx.people(spark, known))
+    assert rows_of(found) == [("Crime", 1, "p1", "A", 2), ("Crime", 2, "p2", "B", 1), ("War", 1, "p1", "A", 1)]
