@@ -198,6 +198,33 @@ def test_one_of_each_group_stays(docs, empty):
     assert overlap.keep_one_of_each(named, 3, 90).filter("row_name = 'own' AND row = 1").count() == 11
 
 
+def test_long_rows_stay_in_place(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(UNIQUE)), "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    kept = overlap.keep_one_of_each(spark.read.parquet(f"{tmp_path}/texts"))
+    assert kept.count() == len(kept.collect()) == len(UNIQUE)
+    # No text repeats, so none has to meet another one in a shuffle.
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_more_keys_than_they_can_spare(percent):
+    rng = np.random.default_rng(3)
+    starts, differences = overlap.size_classes(percent, 2000)
+    spared = 0
+    for size in rng.integers(1, 1000, 300):
+        names = rng.integers(0, 1 << 63, 2 * size).astype(np.uint64)
+        # The two sets differ as much as they may: by other n-grams, by more of them, or by both.
+        other = int(rng.integers(size, size * 100 // percent + 1))
+        common = min(size, -(-percent * (size + other) // (100 + percent)))
+        one, two = names[:size], np.concatenate([names[:common], names[size : size + other - common]])
+        (keys, spare), (other_keys, other_spare) = (overlap.set_keys(own, starts, differences, percent) for own in (one, two))
+        shared = np.intersect1d(keys, other_keys)
+        counts = [int(np.sum(shared % 2 == odd)) for odd in (0, 1)]
+        assert any(count > max(a, b) for count, a, b in zip(counts, spare, other_spare))
+        spared += sum(spare)
+    assert spared > 300
+
+
 def test_texts_that_share_an_id_are_judged_each(spark):
     near = UNIQUE[0] + " more"
     texts = [(1, UNIQUE[0]), (2, near), (2, UNIQUE[1]), (None, UNIQUE[2]), (None, UNIQUE[2] + " more"), (None, UNIQUE[3]), (None, near), (None, UNIQUE[3]), (None, None), (None, " "), (3, ""), (3, "")]
