@@ -65,6 +65,13 @@ def test_title_clusters_cover_every_title(spark, sf0001):
     assert clusters.select("cluster").distinct().count() > 1
 
 
+def test_partitions_for_learning_grow_with_the_table(spark):
+    titles = spark.range(6000).selectExpr("concat('tt', id % 5000) AS tconst")
+    dealt = learn.distinct_titles(titles, rows_per_task=100)
+    assert dealt.rdd.getNumPartitions() == 60
+    assert dealt.count() == 5000
+
+
 def test_every_frequent_known_for_title_is_reported(spark):
     rows = [([f"tt{i % 500}"],) for i in range(5000)]
     people = spark.createDataFrame(rows, "known_for_titles array<string>")
