@@ -115,3 +115,5 @@ def test_pagerank_is_the_same_however_edges_are_cut(spark):
     cut = {r["node"]: r["rank"] for r in pagerank(edges, edges_per_part=3).collect()}
     assert whole.keys() == cut.keys() == set(range(n))
     assert all(abs(whole[i] - cut[i]) < 1e-9 for i in whole) and abs(sum(cut.values()) - 1) < 1e-6
+    blocks = {r["node"]: r["rank"] for r in pagerank(edges, edges_per_part=3, nodes_per_block=7, reversible=True).collect()}
+    assert whole.keys() == blocks.keys() and all(abs(whole[i] - blocks[i]) < 1e-9 for i in whole)
