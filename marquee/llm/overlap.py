@@ -406,10 +406,13 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     The row with the smallest ``doc_id`` stays.  Ids may be null or repeated:
     only similar texts replace each other, whatever their ids.
     """
-    signed = stored(sign_documents(docs, width, percent), "signed")
+    steps = Steps(docs.sparkSession)
+    signed = steps.store(sign_documents(docs, width, percent), "signed")
     repeated = stored(repeated_rows(signed), "repeated")
     kept = grouped_sets(docs, signed, repeated, width, percent).groupBy("label").agg(F.min("first").alias("first")).select("first.row_name")
     dropped = stored(other_rows(signed, kept), "dropped")
+    # The keys of all texts take about as much room as the texts, and nothing below reads them.
+    steps.clear()
     # Whole rows travel in one column, so their own names clash with nothing.
     rows = docs.select(F.struct(*docs.columns).alias("row"), row_name()).join(dropped, "row_name", "left_anti")
     return once_each(rows, repeated).select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import re
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import bytebpe, chat, hamming, language, overlap, packing, quality, repeats, rules, tokencount
+from marquee.session import checkpoint_root
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -189,6 +191,16 @@ def test_near_copies_that_are_apart_go_through_the_tree(spark):
     assert Counter(tuple(r) for r in got.collect()) == expected
 
 
+def test_keys_of_texts_are_removed_once_near_duplicates_are_known(spark):
+    def signed() -> set[str]:
+        return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/marquee-scratch/signed-*"))
+
+    before = signed()
+    docs = spark.createDataFrame([(1, UNIQUE[0]), (2, UNIQUE[0] + " end"), (3, UNIQUE[1])], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in overlap.keep_one_of_each(docs).collect()) == [1, 3]
+    assert signed() == before
+
+
 def test_one_of_each_group_stays(docs, empty):
     kept = overlap.keep_one_of_each(docs, 3, 90)
     assert kept.columns == docs.columns
