@@ -1,6 +1,6 @@
 """Equi-joins on title ids.
 
-No join hints are given: the planner picks broadcast or sort-merge from
+No join hints are given but for one table of bounded size: the planner picks broadcast or sort-merge from
 statistics, and adaptive execution re-plans at runtime from the real shuffle
 sizes.  It turns a small side into a broadcast and splits skewed partitions,
 such as the one holding the hot known-for title; see ``join_lookup``.
@@ -33,6 +33,20 @@ def join_lookup(entries: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     return entries.join(lookup.repartition(F.xxhash64(key)), key, how)
 
 
+def probable_matches(rows: DataFrame, keys: DataFrame, key: str, words: int = 1 << 19) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``, and with all whose key is.
+
+    Each key sets one of 64 bits in one of ``words`` numbers.  That table is
+    broadcast, as its size is bounded, so ``rows`` are filtered where they are.
+    An exact join of what is left must follow.
+    """
+    mark = F.xxhash64(key)
+    word, bit = mark.bitwiseAND(F.lit(words - 1)).alias("_word"), F.shiftrightunsigned(mark, 58).cast("int").alias("_bit")
+    marks = keys.select(word, bit).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks"))
+    marked = rows.select("*", word, bit).join(F.broadcast(marks), "_word").where("getbit(_marks, _bit) = 1")
+    return marked.select(*rows.columns)
+
+
 def join_known_for_titles(
     people: DataFrame, titles: DataFrame, keep: tuple[str, ...] = ("nconst", "primary_name")
 ) -> DataFrame:

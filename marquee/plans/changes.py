@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.compare import bag_changes, changed_fields
+from marquee.operators.joins import probable_matches
 from marquee.plans.core import ANSWER_COLUMNS, answer_rows, answer_rows_sql, headline_answers
 from marquee.plans.maintenance import (
     UPSERT_NAME_BASICS_SQL,
@@ -31,12 +32,11 @@ from marquee.sources.dumps import load_dump_file
 def table_changes(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
     """Ids that the updates add to a table or whose row they change, with the columns that differ.
 
-    Only base rows that an update names are compared: they are picked by a semi
-    join, which needs no shuffle of the table while the updates are few.
+    Only base rows that an update names are compared.  Most others are left out
+    before any row is moved, however many updates there are.
     """
     key = layout.key
-    touched = base.join(updates.select(key), key, "left_semi")
-    versions = before_and_after(touched, updates, layout)
+    versions = before_and_after(probable_matches(base, updates, key), updates, layout).where("updated_on IS NOT NULL")
     values = [c for c in layout.columns if c != key]
     added = F.col("before").isNull()
     rows = versions.select(
@@ -55,7 +55,8 @@ def catalogue_change_feed(tables: dict[str, DataFrame], lines: DataFrame) -> Dat
     An update that repeats the row it replaces gives no row.  Arrival order and
     repeated lines make no difference.
     """
-    feeds = [table_changes(tables[layout.table], load_dump_file(lines, layout), layout) for layout in FILE_LAYOUTS.values()]
+    # Only the last update of an id counts, so repeated lines need not be found first.
+    feeds = [table_changes(tables[layout.table], load_dump_file(lines, layout, keep_repeats=True), layout) for layout in FILE_LAYOUTS.values()]
     return reduce(DataFrame.unionByName, feeds)
 
 

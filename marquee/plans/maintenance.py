@@ -43,8 +43,8 @@ def _rating_order() -> F.Column:
     )
 
 
-def _candidates(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
-    """Base rows and updates by id, each with ``version``, a struct whose maximum wins.
+def _candidates(rows: DataFrame, layout: FileLayout) -> DataFrame:
+    """Base rows or updates by id, each with ``version``, a struct whose maximum wins.
 
     A dated update beats the base (null sorts first), a later dump beats an
     earlier one, then the larger line; base rows tie-break among themselves on
@@ -56,11 +56,11 @@ def _candidates(base: DataFrame, updates: DataFrame, layout: FileLayout) -> Data
         tie = [F.col("num_votes").alias("_t0"), _rating_order().alias("_t1")]
     else:
         tie = [F.lit(0).alias("_t0"), F.lit(0.0).cast("float").alias("_t1")]
-    no_date = F.lit(None).cast("date")
-    rows = base.select(
-        key, no_date.alias("dump_date"), F.lit(None).cast("bigint").alias("line_no"), *tie, *values
-    ).unionByName(updates.select(key, "dump_date", "line_no", *tie, *values))
-    return rows.select(key, F.struct("dump_date", "line_no", "_t0", "_t1", *values).alias("version"))
+    if "dump_date" in rows.columns:
+        dated = [F.col("dump_date"), F.col("line_no").cast("bigint").alias("line_no")]
+    else:
+        dated = [F.lit(None).cast("date").alias("dump_date"), F.lit(None).cast("bigint").alias("line_no")]
+    return rows.select(key, F.struct(*dated, *tie, *values).alias("version"))
 
 
 def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
@@ -71,22 +71,26 @@ def upsert(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame
     """
     key = layout.key
     values = [c for c in layout.columns if c != key]
-    merged = _candidates(base, updates, layout).groupBy(key).agg(F.max("version").alias("_w"))
+    merged = _candidates(base.select(*layout.columns), layout).unionByName(_candidates(updates, layout)).groupBy(key).agg(F.max("version").alias("_w"))
     return merged.select(
         key, *[F.col(f"_w.{c}").alias(c) for c in values], F.col("_w.dump_date").alias("updated_on"), F.col("_w.line_no").alias("updated_line")
     )
 
 
 def before_and_after(base: DataFrame, updates: DataFrame, layout: FileLayout) -> DataFrame:
-    """Each id's row before and after the updates, from one aggregation.
+    """Each id's row before and after the updates.
+
+    Each side is reduced to one row per id before they meet, so a base that
+    already lies in place by id is not moved again.
 
     ``before`` and ``after`` are structs of the table's columns; ``before`` is
     null for an id that only the updates have.  ``updated_on`` is the winning
     dump date, or null where the base row stands.
     """
     key = layout.key
-    undated = F.when(F.col("version.dump_date").isNull(), F.col("version"))
-    both = _candidates(base, updates, layout).groupBy(key).agg(F.max(undated).alias("old"), F.max("version").alias("new"))
+    old = _candidates(base.select(*layout.columns), layout).groupBy(key).agg(F.max("version").alias("old"))
+    latest = _candidates(updates, layout).groupBy(key).agg(F.max("version").alias("latest"))
+    both = old.join(latest, key, "full").withColumn("new", F.coalesce("latest", "old"))
 
     def row(version: str) -> F.Column:
         return F.struct(*[F.col(c if c == key else f"{version}.{c}").alias(c) for c in layout.columns])

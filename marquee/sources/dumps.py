@@ -170,14 +170,15 @@ def validate_dump_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_dump_file(lines: DataFrame, layout: FileLayout) -> DataFrame:
+def load_dump_file(lines: DataFrame, layout: FileLayout, keep_repeats: bool = False) -> DataFrame:
     """Typed rows of the valid, non-header lines of one dump file.
 
-    One row per (dump_date, line_no): a line delivered twice gives one row.
+    One row per (dump_date, line_no): a line delivered twice gives one row,
+    or two with ``keep_repeats``, which moves no lines.
     """
-    unique = lines.where(F.col("source_file") == layout.source_file).select(
-        "dump_date", "line_no", "line"
-    ).distinct()
+    unique = lines.where(F.col("source_file") == layout.source_file).select("dump_date", "line_no", "line")
+    if not keep_repeats:
+        unique = unique.distinct()
     line, fields = F.col("line"), F.col(FIELDS)
     split = with_fields(unique.where(line != layout.header))
     return split.where(damage_reason(line, layout, fields).isNull()).select(

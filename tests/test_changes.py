@@ -6,8 +6,10 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.compare import bag_changes
+from marquee.operators.joins import probable_matches
 from marquee.plans import changes
 from marquee.plans.core import answer_rows, headline_answers
 from marquee.schemas import TITLE_CREW_FILE, TITLE_RATINGS_FILE
@@ -68,3 +70,13 @@ def test_a_null_list_differs_from_an_empty_one(spark):
     updates = spark.createDataFrame([("t1", [], ["b", "a"], day, 2), ("t2", [], None, day, 3)], "tconst string, directors array<string>, writers array<string>, dump_date date, line_no long")
     found = changes.table_changes(base, updates, TITLE_CREW_FILE).collect()
     assert [(r["id"], r["changed_columns"]) for r in found] == [("t1", ["directors", "writers"])]
+
+
+def test_rows_without_update_are_left_out_before_they_are_moved(spark):
+    # Made-up ids: one in a hundred has an update.
+    rows = spark.range(20000).select(F.concat(F.lit("tt"), "id").alias("tconst"), "id")
+    keys = rows.where("id % 100 = 0").select("tconst")
+    found = {r["id"] for r in probable_matches(rows, keys, "tconst").collect()}
+    assert set(range(0, 20000, 100)) <= found and len(found) < 300
+    # With many keys in few numbers some others stay, but no match is lost.
+    assert probable_matches(rows, keys, "tconst", words=2).join(keys, "tconst", "left_semi").count() == 200
