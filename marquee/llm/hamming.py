@@ -1,18 +1,21 @@
 """Exact nearest neighbours among binary codes by multi-index hashing.
 
 Vectors become codes of 64 bits, one for the side of each of 64 random planes.
-Codes are cut into segments, and each segment is indexed.  A search looks up
-segments equal to those of the query, then those that differ in one bit, in
-two, and so on.  After radius r, every code within m * (r + 1) - 1 bits of the
-query has been met, m being the number of segments, so a query is finished once
-its k-th best distance is no larger than that.
+Codes are cut into segments, and each segment is indexed.  Two codes that
+differ in d bits cannot differ in more than their share of them in every
+segment, so all codes within d bits are met by looking up the values near each
+of the query's segments.
+
+The index is dealt into blocks by some bits of a segment.  A query is sent to
+blocks, and the values near its own are looked up there, so the rows
+that are shuffled do not grow in number with the values looked up.  A first
+search in the query's own blocks finds how far its neighbours can be at most.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.text import read_documents
+from marquee.operators.ranking import top_k_per_group
 from marquee.session import checkpoint_root
 
 BITS = 64
+BLOCK_CODES = 1 << 21
+# Bits in which a segment may differ in the first search, which only bounds the distances.
+FIRST_REACH = 3
 
 
 def binary_codes(vectors: DataFrame, seed: int = 1) -> DataFrame:
@@ -53,6 +60,46 @@ def segments(code: Column, widths: list[int]) -> list[Column]:
     return [F.shiftrightunsigned(code, start).bitwiseAND(F.lit((1 << width) - 1)).cast("int") for start, width in zip(starts, widths)]
 
 
+def block_search(rest_bits: int, k: int, least: int = 0) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A search of one block of the index for the ``k`` nearest codes of each query sent to it.
+
+    ``rest`` is what the block leaves open of a segment, in ``rest_bits`` bits.
+    Codes are met if theirs differs from the query's in at most ``reach`` bits,
+    and returned if they are within ``within`` bits as a whole.  A query that
+    meets fewer than ``least`` codes is compared with the whole block.
+    """
+
+    def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        # Positions follow the ids, so they break ties.
+        stored = stored.sort_by([("first_id", "ascending"), ("code", "ascending")])
+        codes, rest = stored["code"].to_numpy(), stored["rest"].to_numpy()
+        by_rest = np.argsort(rest, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(rest, minlength=1 << rest_bits))])
+        changed = np.bitwise_count(np.arange(1 << rest_bits))
+        flips, flips_within = np.argsort(changed, kind="stable"), np.cumsum(np.bincount(changed))
+        places, distances, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+        for query, own, reach, within in zip(*(asked[name].to_numpy() for name in ("query", "rest", "reach", "within"))):
+            values = own ^ flips[: flips_within[min(reach, rest_bits)]]
+            sizes = starts[values + 1] - starts[values]
+            ends = np.cumsum(sizes)
+            if least <= ends[-1] < len(codes):
+                met = by_rest[np.repeat(starts[values] - ends + sizes, sizes) + np.arange(ends[-1])]
+            else:
+                met = np.arange(len(codes))
+            distance = np.bitwise_count((codes[met] ^ query).view(np.uint64)).astype(np.int64)
+            near = distance <= within
+            met, distance = met[near], distance[near]
+            best = np.argsort(distance * len(codes) + met)[:k]
+            places.append(met[best])
+            distances.append(distance[best])
+            counts.append(len(best))
+        found = stored.select(["code", "first_id"]).take(pa.array(np.concatenate(places)))
+        queries = np.repeat(asked["query"].to_numpy(), np.array(counts, np.int64))
+        return found.add_column(0, "query", pa.array(queries, pa.int64())).append_column("distance", pa.array(np.concatenate(distances), pa.int32()))
+
+    return search
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, code_count: int) -> DataFrame:
     """The ``k`` nearest codes (``query``, ``code``, ``distance``) of each distinct ``query`` code.
 
@@ -62,31 +109,38 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, code_count: int)
     """
     parts = max(3, round(BITS / max(4.0, math.log2(code_count + 1))))
     widths = [BITS // parts + (i < BITS % parts) for i in range(parts)]
-
-    def entries(column: str) -> Column:
-        return F.posexplode(F.array(*segments(F.col(column), widths)))
-
-    index = codes.select("code", "first_id", entries("code").alias("part", "value"))
-    pending, best, finished = queries, None, []
-    every = Window.partitionBy("query")
-    for radius in range(max(widths) + 1):
-        # A subquery lists them once, not anew for each row.
-        flips = F.expr(f"(SELECT collect_list(CAST(id AS int)) FROM range({1 << max(widths)}) WHERE bit_count(id) = {radius})")
-        probes = pending.select("query", entries("query").alias("part", "own")).select("query", "part", "own", F.explode(flips).alias("flip"))
-        met = probes.select("query", "part", F.col("own").bitwiseXOR(F.col("flip")).alias("value")).join(index, ["part", "value"])
-        met = met.select("query", "code", "first_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        met = (met if best is None else met.unionByName(best)).distinct()
-        ranked = met.withColumn("place", F.row_number().over(every.orderBy("distance", "first_id"))).filter(F.col("place") <= k)
-        covered = parts * (radius + 1) - 1
-        done = (F.count("*").over(every) == k) & (F.max("distance").over(every) <= covered)
-        state = ranked.drop("place").withColumn("done", done | F.lit(radius == max(widths))).checkpoint()
-        finished.append(state.filter("done").select("query", "code", "distance"))
-        best = state.filter("not done").drop("done")
-        # Queries that have met nothing yet are still pending too.
-        pending = pending.join(finished[-1].select("query").distinct(), "query", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished)
+    # Blocks hold up to about a million codes; those with more are dealt into slices.
+    block_bits = min(max(4, code_count.bit_length() - 20), min(widths))
+    rest_bits = max(widths) - block_bits
+    keys = ["part", "block", "slice"]
+
+    def entries(table: DataFrame, column: str) -> DataFrame:
+        values = table.select("*", F.posexplode(F.array(*segments(F.col(column), widths))).alias("part", "value"))
+        block = F.col("value").bitwiseAND(F.lit((1 << block_bits) - 1))
+        return values.select(*table.columns, "part", block.alias("block"), F.shiftright("value", block_bits).alias("rest"))
+
+    index = entries(codes, "code")
+    blocks = index.groupBy("part", "block").agg(F.ceil(F.count("*") / BLOCK_CODES).alias("slices")).checkpoint()
+    index = index.join(F.broadcast(blocks), ["part", "block"]).withColumn("slice", F.expr("pmod(xxhash64(code), slices)")).drop("slices")
+    kind = codes.schema["first_id"].dataType.simpleString()
+
+    def nearest(probes: DataFrame, least: int = 0) -> DataFrame:
+        sent = probes.select("query", "part", "block", "rest", "reach", "within", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice"))
+        met = index.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(
+            block_search(rest_bits, k, least), f"query long, code long, first_id {kind}, distance int"
+        )
+        return top_k_per_group(met.distinct(), ["query"], [F.asc("distance"), F.asc("first_id"), F.asc("code")], k)
+
+    own = entries(queries, "query").withColumns({"reach": F.lit(FIRST_REACH), "within": F.lit(BITS)})
+    first = nearest(own.join(F.broadcast(blocks), ["part", "block"]), k)
+    bounds = first.groupBy("query").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
+    bounded = queries.join(bounds, "query", "left").select("query", F.coalesce("bound", F.lit(BITS)).alias("within")).checkpoint()
+    # If a code differed in more bits than this in every part, it would be farther than the bound.
+    reach = F.expr(f"CAST((within + 1 + part) DIV {parts} - 1 AS int)")
+    asked = entries(bounded, "query").withColumn("reach", reach).withColumnRenamed("block", "own")
+    away = F.bit_count(F.col("own").bitwiseXOR(F.col("block")))
+    sent = asked.join(F.broadcast(blocks), "part").filter(away <= F.col("reach")).withColumn("reach", F.col("reach") - away)
+    return nearest(sent).select("query", "code", "distance")
 
 
 def nearest_neighbours(coded: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -353,6 +353,32 @@ def test_segments_stay_narrow_among_very_many_codes(spark):
     assert sorted(r.distance * 1000 + codes.index(r.code) for r in got) == sorted(((codes[0] ^ c) % 2**64).bit_count() * 1000 + i for i, c in enumerate(codes))[:5]
 
 
+def test_few_rows_are_sent_for_each_query(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    codes = [int(c) for c in rng.integers(-(2**63), 2**63 - 1, 3000)]
+    table = spark.createDataFrame(list(enumerate(codes)), "first_id long, code long")
+    sent, search = spark.sparkContext.accumulator(0), hamming.block_search
+
+    def counted(*args):
+        run = search(*args)
+
+        def count(stored, asked):
+            sent.add(len(asked))
+            return run(stored, asked)
+
+        return count
+
+    monkeypatch.setattr(hamming, "block_search", counted)
+    monkeypatch.setattr(hamming, "BLOCK_CODES", 150)  # Blocks hold about 190 codes, so most have two slices.
+    got = hamming.nearest_codes(table, spark.createDataFrame([(c,) for c in codes[:20]], "query long"), 5, 3000).collect()
+    place = {c: i for i, c in enumerate(codes)}
+    for query in codes[:20]:
+        expected = sorted(((query ^ c) % 2**64).bit_count() * 10**4 + i for i, c in enumerate(codes))[:5]
+        assert sorted(r.distance * 10**4 + place[r.code] for r in got if r.query == query) == expected
+    # Random codes this sparse have neighbours some 18 bits away, with hundreds of values to look up in each segment.
+    assert 0 < sent.value <= 20 * 6 * (1 + 16) * 2
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chat turns, some holding control strings of this and other templates.
     tricky = r"a <|end|> b \<|role|> </s>[INST] ok [/INST] <\|end|> \\ <<SYS>>"
