@@ -33,6 +33,24 @@ def join_lookup(entries: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     return entries.join(lookup.repartition(F.xxhash64(key)), key, how)
 
 
+def frequent_values(rows: DataFrame, column: str, share: float = 0.02) -> list:
+    """At most ``1 / share`` values of ``column``, with all that more than this share of its non-null rows hold."""
+    return list(rows.where(F.col(column).isNotNull()).stat.freqItems([column], share).first()[0] or [])
+
+
+def join_spread_lookup(entries: DataFrame, lookup: DataFrame, key: str, frequent: list, by: str, slots: int = 8) -> DataFrame:
+    """``join_lookup`` for entries so many that a very frequent key fills a task before adaptive execution splits it.
+
+    Entries of the ``frequent`` keys are dealt into ``slots`` by another
+    column, and these few lookup rows are repeated for each slot.
+    """
+    hot = F.coalesce(F.col(key).isin(frequent), F.lit(False))
+    slot = F.when(hot, F.pmod(F.xxhash64(by), F.lit(slots)).cast("int")).otherwise(F.lit(0))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.array(F.lit(0)))
+    spread = lookup.select("*", F.explode(copies).alias("_slot")).repartition(F.xxhash64(key, "_slot"))
+    return entries.withColumn("_slot", slot).join(spread, [key, "_slot"]).drop("_slot")
+
+
 def probable_matches(rows: DataFrame, keys: DataFrame, key: str, words: int = 1 << 19) -> DataFrame:
     """``rows`` without most of those whose ``key`` is not in ``keys``, and with all whose key is.
 

@@ -8,6 +8,8 @@ which lets adaptive execution split the partition of that hot id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from marquee.functions.facts import distinct_titles
 from marquee.functions.ratings import best_rating_per_title
 from marquee.functions.text import fold_text, normalize_text, words
 from marquee.operators.compare import one_edit_pairs
-from marquee.operators.joins import join_lookup
+from marquee.operators.joins import frequent_values, join_lookup, join_spread_lookup
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.session import cut_lineage
 from marquee.sources import catalogue as cat
@@ -299,16 +301,25 @@ FROM pairs JOIN t USING (tconst) GROUP BY nconst
 """
 
 
-def genre_top_people(titles: DataFrame, people: DataFrame, k: int = 10) -> DataFrame:
-    """Per genre, the ``k`` people known for the most titles of that genre."""
-    pairs = known_for_pairs(people)
-    title_genres = titles.select("tconst", "genres").dropDuplicates(["tconst"]).select(
-        "tconst", F.explode(F.array_distinct("genres")).alias("genre")
-    )
-    counts = join_lookup(pairs, title_genres, "tconst").groupBy("genre", "nconst").agg(F.count(F.lit(1)).alias("titles"))
+def genre_top_people(titles: DataFrame, people: DataFrame, k: int = 10, people_per_task: int = 100_000) -> DataFrame:
+    """Per genre, the ``k`` people known for the most titles of that genre.
+
+    Hardly any genre repeats for a person among the titles of one task, so
+    counting right after the join would hold almost all rows in memory.  All of
+    a person's titles meet first, in tasks of about ``people_per_task`` people
+    however large the table is.
+    """
+    genres = titles.select("tconst", "genres").dropDuplicates(["tconst"]).where(F.size("genres") > 0)
+    tasks = max(1, math.ceil(people.count() / people_per_task))
+    frequent = frequent_values(people.select(F.explode("known_for_titles").alias("tconst")), "tconst")
+    matched = join_spread_lookup(known_for_pairs(people), genres, "tconst", frequent, by="nconst") \
+        .select("nconst", "genres").repartition(tasks, "nconst")
+    counts = matched.select("nconst", F.explode(F.array_distinct("genres")).alias("genre")) \
+        .groupBy("genre", "nconst").agg(F.count(F.lit(1)).alias("titles"))
     top = top_k_per_group(counts, ["genre"], [F.desc("titles"), F.asc("nconst")], k)
-    names = people.select("nconst", F.col("primary_name").alias("name")).dropDuplicates(["nconst"])
-    return top.join(names, "nconst", "left").select(
+    # Everybody in the result has a row, so only the people found are reduced to one name each.
+    names = people.select(F.col("nconst").alias("_person"), F.when(F.col("nconst").isNotNull(), F.col("primary_name")).alias("name"))
+    return top.join(names, F.col("nconst").eqNullSafe(F.col("_person"))).dropDuplicates(["genre", "place"]).select(
         "genre", F.col("place").cast("int"), "nconst", "name", "titles"
     )
 

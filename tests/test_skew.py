@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.graph import pagerank
+from marquee.operators.joins import frequent_values, join_spread_lookup
 from marquee.plans import core, graphs, people, quality
 from tests.conftest import rows_of, sort_rows
 
@@ -98,6 +99,28 @@ def test_the_hot_title_is_split(spark, small_partitions, name):
     assert "SortMergeJoin(skew=true)" in _final_plan(JOBS[name](titles, persons))
 
 
+def test_a_frequent_title_is_spread_without_being_split(spark, small_partitions):
+    titles, persons = _skewed(spark, n=3000)
+    entries = people.known_for_pairs(persons)
+    frequent = frequent_values(entries, "tconst")
+    assert "tt0" in frequent and len(frequent) <= 50
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        joined = join_spread_lookup(entries, titles.select("tconst", "genres"), "tconst", frequent, by="nconst")
+        hot = joined.withColumn("task", F.spark_partition_id()).where("tconst = 'tt0'").groupBy("task").count().collect()
+        assert joined.count() == joined.select("nconst", "tconst").distinct().count() == entries.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+    assert len(hot) > 2 and max(r["count"] for r in hot) < 0.6 * sum(r["count"] for r in hot)
+
+
+def test_tasks_that_count_genres_grow_in_number_with_the_people(spark):
+    titles, persons = _skewed(spark, n=3000)
+    found = people.genre_top_people(titles, persons, people_per_task=100)
+    assert [(r["place"], r["titles"]) for r in found.orderBy("place").collect()] == [(i, 2) for i in range(1, 11)]
+    assert ", 30), REPARTITION_BY_NUM" in _final_plan(found)
+
+
 def test_component_and_search_rounds_match_with_a_split_hot_title(spark, small_partitions):
     _, persons = _skewed(spark, n=3000)
     components = graphs.collaboration_components(persons)
